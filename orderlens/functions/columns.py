@@ -53,3 +53,14 @@ def asc_last(*cols: str) -> list[Column]:
 def is_disrupted(status: str | Column = "status") -> Column:
     """True for an exactly spelled disrupted status, false otherwise (null status too)."""
     return F.coalesce(col_of(status).isin(*DISRUPTED_STATUSES), F.lit(False))
+
+
+def nulls_last_key(*cols: str) -> Column:
+    """A struct that orders rows by ``cols`` ascending with nulls last in each column.
+
+    Each column becomes (is_null, value), so min/max/min_by/max_by over the struct
+    follow the same order as ``ORDER BY c1 NULLS LAST, c2 NULLS LAST, ...``.
+    """
+    return F.struct(
+        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(cols)]
+    )
