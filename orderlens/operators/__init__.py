@@ -10,12 +10,22 @@ from __future__ import annotations
 from importlib import resources
 
 
+_SQL_PACKAGES = ("orderlens.operators", "orderlens.streaming")
+
+
+def _sql_files() -> dict:
+    found = {}
+    for pkg in _SQL_PACKAGES:
+        for p in resources.files(pkg).iterdir():
+            if p.name.endswith(".sql"):
+                found.setdefault(p.name[:-4], p)
+    return found
+
+
 def reference_sql(name: str) -> str:
     """The SQL statement stating what report ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return _sql_files()[name].read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+    return sorted(_sql_files())
