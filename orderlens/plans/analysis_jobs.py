@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, indices, performance
+from orderlens.operators import customers, forecast, indices, performance
 from orderlens.session import new_work_dir
 from orderlens.sources import tables
 from orderlens.sources.files import write_csv
@@ -162,3 +162,22 @@ def item_penetration_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_penetration_index_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return indices.item_penetration_index(_lines(spark, base_dir), "country")
+
+
+# Forecasts -------------------------------------------------------------------------
+
+def forecast_regression(spark: SparkSession, base_dir: str, as_of: dt.date = performance.AS_OF) -> DataFrame:
+    return forecast.forecast_regression(_lines(spark, base_dir), as_of)
+
+
+def forecast_regression_by_product_line(spark: SparkSession, base_dir: str,
+                                        as_of: dt.date = performance.AS_OF) -> DataFrame:
+    return forecast.forecast_regression(_lines(spark, base_dir), as_of, by=("product_line",))
+
+
+def forecast_scaling(spark: SparkSession, base_dir: str, as_of: dt.date = performance.AS_OF) -> DataFrame:
+    return forecast.forecast_scaling(_lines(spark, base_dir), as_of)
+
+
+def forecast_scaling_by_territory(spark: SparkSession, base_dir: str, as_of: dt.date = performance.AS_OF) -> DataFrame:
+    return forecast.forecast_scaling(_lines(spark, base_dir), as_of, by=("territory",))
