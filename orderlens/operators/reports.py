@@ -6,6 +6,8 @@ Every status counts as sold. Names and codes are compared exactly as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,25 +92,42 @@ def previous_in_series(
     """Adds the value of the row just before each row within its group (null for the first).
 
     Rows are ordered by ``order_cols`` ascending, nulls last. ``chunk`` must be
-    monotonic in that order (for example the day of the first order column): each
-    group is split into chunks, so no window partition is larger than one group's
-    chunk even when a single group holds a large share of all rows. The first row of
-    each chunk takes the last value of the group's previous chunk, found from one
-    summary row per chunk.
+    monotonic in that order (for example the day of the first order column), with
+    nulls only where the first order column is null. Each group is split into
+    chunks, so no window partition is larger than one group's chunk even when a
+    single group holds a large share of all rows.
+
+    The rows are shuffled once, by (group, chunk), for the window. The last value of
+    every chunk comes from a map-side partial aggregate, so only one row per chunk
+    and task is shuffled for it; those summary rows are ordered per group to find
+    each chunk's predecessor, which the first row of the next chunk then takes.
     """
     keyed = df.withColumn("_g", F.struct(*[F.col(c) for c in group_cols])).withColumn("_chunk", chunk)
     w = Window.partitionBy("_g", "_chunk").orderBy(*asc_last(*order_cols))
-    ranked = keyed.withColumn("_prev", F.lag(value_col).over(w)).withColumn("_pos", F.row_number().over(w))
+    ranked = keyed.select(
+        "*",
+        F.lag(value_col).over(w).alias("_prev"),
+        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+    )
+    # The last value of each chunk, aggregated from the unshuffled rows: each task
+    # sends one row per (group, chunk) it holds, so the lines are shuffled only once.
     summary = keyed.groupBy("_g", "_chunk").agg(
         F.max_by(F.col(value_col), nulls_last_key(*order_cols)).alias("_last")
     )
     ws = Window.partitionBy("_g").orderBy(F.col("_chunk").asc_nulls_last())
-    carry = summary.select("_g", "_chunk", F.lag("_last").over(ws).alias("_carry"))
-    firsts = ranked.where(F.col("_pos") == 1).join(
-        carry, ["_g", "_chunk"], "left"
-    ).withColumn("_prev", F.col("_carry")).drop("_carry")
-    rest = ranked.where(F.col("_pos") > 1)
-    return firsts.unionByName(rest).withColumnRenamed("_prev", out_col).drop("_g", "_chunk", "_pos")
+    carry = summary.select(
+        F.col("_g").alias("_cg"), F.col("_chunk").alias("_cc"), F.lag("_last").over(ws).alias("_carry")
+    )
+    joined = ranked.join(
+        carry, (F.col("_g") == F.col("_cg")) & (F.col("_chunk") == F.col("_cc")), "left"
+    )
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out_col, prev).drop("_g", "_chunk", "_first", "_prev", "_cg", "_cc", "_carry")
+
+
+def day_chunk(ts: str) -> F.Column:
+    """The day of a timestamp as a non-null chunk key; a null timestamp sorts after every day."""
+    return F.coalesce(F.to_date(ts), F.lit(dt.date(9999, 12, 31)))
 
 
 def quantity_increases(lines: DataFrame) -> DataFrame:
@@ -119,7 +138,7 @@ def quantity_increases(lines: DataFrame) -> DataFrame:
         ["customer_name", "product_code"],
         PURCHASE_ORDER,
         "quantity_ordered",
-        F.to_date("order_date"),
+        day_chunk("order_date"),
         out_col="prev_qty",
     )
     return with_prev.where(F.col("quantity_ordered") > F.col("prev_qty")).select(

@@ -42,7 +42,7 @@ def feed_quantity_increases(state: FirstDeliveryState) -> DataFrame:
     base = dated_winners(state).select("customer_name", "product_code", "quantity_ordered", *FEED_LINE_ORDER)
     prev = reports.previous_in_series(
         base, ["customer_name", "product_code"], FEED_LINE_ORDER, "quantity_ordered",
-        F.to_date("order_date"), out_col="prev_qty",
+        reports.day_chunk("order_date"), out_col="prev_qty",
     )
     return prev.where(F.col("quantity_ordered") > F.col("prev_qty")).select(
         "order_number", "order_line_number", "customer_name", "product_code", "order_date",
