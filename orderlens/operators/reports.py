@@ -36,11 +36,16 @@ def first_product_per_month(lines: DataFrame) -> DataFrame:
 
 
 def first_products_with_ties(lines: DataFrame) -> DataFrame:
-    """Every distinct product sold at the earliest timestamp of each stored year and month."""
+    """Every distinct product sold at the earliest timestamp of each stored year and month.
+
+    The month minimums have one row per (year, month), at most twelve per year of
+    history, so they are broadcast: the lines stream past them and a day whose lines
+    all share one timestamp is never gathered in one task by a shuffled join.
+    """
     firsts = lines.groupBy("year_id", "month_id").agg(F.min("order_date").alias("order_date"))
     return (
         lines.select("year_id", "month_id", "order_date", "product_code")
-        .join(firsts, ["year_id", "month_id", "order_date"], "left_semi")
+        .join(F.broadcast(firsts), ["year_id", "month_id", "order_date"], "left_semi")
         .select("year_id", "month_id", "product_code")
         .distinct()
     )

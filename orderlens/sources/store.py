@@ -36,22 +36,40 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column of the table at ``path``, from one folder listing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def new_rows_only(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key (null equal to null) is not yet stored at ``path``."""
+def new_rows_only(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
+                  stored_filter=None) -> DataFrame:
+    """Rows of ``df`` whose key (null equal to null) is not yet stored at ``path``.
+
+    ``stored_filter`` limits the stored rows compared, for example to the partitions
+    the new rows can fall in, so the check does not scan the whole table.
+    """
     if not table_exists(spark, path):
         return df
-    stored = read_stored(spark, path).select(*keys)
+    stored = read_stored(spark, path)
+    if stored_filter is not None:
+        stored = stored.where(stored_filter)
+    stored = stored.select(*keys)
     return df.join(stored, null_safe_match(df, stored, keys), "left_anti")
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
-               partition_by: Sequence[str] = ()) -> None:
+               partition_by: Sequence[str] = (), stored_filter=None) -> None:
     """Append the rows of ``df`` whose key is not stored yet (idempotent on replay)."""
-    writer = new_rows_only(spark, df, path, keys).write.mode("append")
+    writer = new_rows_only(spark, df, path, keys, stored_filter).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
