@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import customers, forecast, indices, performance
 from orderlens.session import new_work_dir
 from orderlens.sources import tables
-from orderlens.sources.files import write_csv
+from orderlens.sources.files import write_csv_once
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_lifetime(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lifetime value per customer, highest total first; also written as CSV."""
     result = customers.customer_lifetime(_lines(spark, base_dir))
-    write_csv(result, out_dir or new_work_dir(spark, "customer_lifetime"))
-    return result
+    return write_csv_once(result, out_dir or new_work_dir(spark, "customer_lifetime"))
 
 
 def customer_lifetime_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,15 +40,13 @@ def customer_value_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def cvi_by_territory(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """CVI statistics over the customers seen in each territory; also written as CSV."""
     result = customers.cvi_by(_lines(spark, base_dir), "territory")
-    write_csv(result, out_dir or new_work_dir(spark, "cvi_by_territory"))
-    return result
+    return write_csv_once(result, out_dir or new_work_dir(spark, "cvi_by_territory"))
 
 
 def cvi_by_product_line(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """CVI statistics over the customers who bought each product line; also written as CSV."""
     result = customers.cvi_by(_lines(spark, base_dir), "product_line", label_missing=False, drop_missing=True)
-    write_csv(result, out_dir or new_work_dir(spark, "cvi_by_product_line"))
-    return result
+    return write_csv_once(result, out_dir or new_work_dir(spark, "cvi_by_product_line"))
 
 
 def cvi_by_country(spark: SparkSession, base_dir: str) -> DataFrame:

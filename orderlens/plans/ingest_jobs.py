@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import customers, feed, profiling
 from orderlens.session import new_work_dir
 from orderlens.sources import csv_extract, store, tables
-from orderlens.sources.files import write_csv
+from orderlens.sources.files import write_csv, write_csv_once
 
 LINE_KEY = ["order_number", "order_line_number"]
 
@@ -88,8 +88,7 @@ def customer_value_report(spark: SparkSession, base_dir: str, out_dir: str | Non
     typed = spark.read.parquet(ingest_csv(spark, tables.order_csv_lines(spark, base_dir), out_dir))
     lines = typed.drop("file_name", "line_no")
     write_csv(profiling.column_quality_summary(lines), f"{out_dir}/column_quality_summary")
-    lifetime = customers.customer_lifetime(lines)
-    write_csv(lifetime, f"{out_dir}/customer_lifetime")
+    lifetime = write_csv_once(customers.customer_lifetime(lines), f"{out_dir}/customer_lifetime")
     write_csv(customers.cvi_by(lines, "territory"), f"{out_dir}/cvi_by_territory")
     write_csv(customers.cvi_by(lines, "product_line", label_missing=False, drop_missing=True),
               f"{out_dir}/cvi_by_product_line")

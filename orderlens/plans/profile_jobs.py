@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import profiling, quality
 from orderlens.session import new_work_dir
 from orderlens.sources import tables
-from orderlens.sources.files import write_csv
+from orderlens.sources.files import write_csv_once
 
 
 def column_quality_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One data-quality row per order-line column; also written as CSV."""
     result = profiling.column_quality_summary(tables.order_lines(spark, base_dir))
-    write_csv(result, out_dir or new_work_dir(spark, "column_quality_summary"))
-    return result
+    return write_csv_once(result, out_dir or new_work_dir(spark, "column_quality_summary"))
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
