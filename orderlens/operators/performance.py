@@ -126,23 +126,28 @@ def product_line_by_country(lines: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_index(lines: DataFrame) -> DataFrame:
+def seasonal_index(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean over years of (month's sales / that year's average month), per month of year.
 
-    Years with no sales at all are skipped. Works on the (year, month) aggregate,
-    which has at most 12 rows per year.
+    With ``by`` (for example the product line) each group has its own years, those
+    with rows of that group; a null key is a group of its own. Years whose sales are
+    all 0 are skipped. After the partial (group, year, month) aggregate every
+    (group, year) holds at most 12 month sums, gathered into one small map, so the
+    zero-filled months need neither a join nor a window.
     """
-    monthly = lines.groupBy(F.year("order_date").alias("y"), F.month("order_date").alias("m")).agg(
+    monthly = lines.groupBy(*by, F.year("order_date").alias("y"), F.month("order_date").alias("m")).agg(
         F.coalesce(F.sum("sales"), F.lit(0)).alias("s")
     )
-    years = monthly.select("y").distinct()
-    grid = years.select("y", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"))
-    full = grid.join(monthly, ["y", "m"], "left").select("y", "m", F.coalesce("s", F.lit(0)).alias("s"))
-    w = Window.partitionBy("y")
-    with_mean = full.select("y", "m", "s", (F.sum("s").over(w) / 12).alias("mean"))
-    used = with_mean.where(F.col("mean") != 0)
-    return used.groupBy(F.col("m").cast("int").alias("month_id")).agg(
-        F.avg(ratio("s", "mean")).alias("seasonal_index"),
+    years = monthly.groupBy(*by, "y").agg(
+        F.map_from_entries(F.collect_list(F.struct("m", "s"))).alias("by_month"),
+        (F.sum("s") / 12).alias("mean"),
+    ).where(F.col("mean") != 0)
+    months = years.select(*by, "by_month", "mean", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"))
+    ratios = months.select(
+        *by, "m", ratio(F.coalesce(F.col("by_month")[F.col("m")], F.lit(0)), "mean").alias("r")
+    )
+    return ratios.groupBy(*by, F.col("m").cast("int").alias("month_id")).agg(
+        F.avg("r").alias("seasonal_index"),
         F.count(F.lit(1)).alias("n_years"),
     )
 

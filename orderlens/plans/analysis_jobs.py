@@ -131,6 +131,11 @@ def seasonal_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.seasonal_index(_lines(spark, base_dir))
 
 
+def product_line_seasonal_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal index of each product line over the years in which the line sold."""
+    return performance.seasonal_index(_lines(spark, base_dir), by=("product_line",))
+
+
 def approx_distinct_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.approx_distinct_customers_per_month(_lines(spark, base_dir))
 

@@ -132,3 +132,17 @@ def test_repartitioning_changes_nothing(mini, calendar):
     a = sorted(rollup.daily_rollup(mini, calendar).collect())
     b = sorted(rollup.daily_rollup(mini.repartition(7), calendar).collect())
     assert a == b
+
+
+def test_product_line_seasonal_index(mini):
+    got = {(r.product_line, r.month_id): (r.seasonal_index, r.n_years)
+           for r in performance.seasonal_index(mini, by=("product_line",)).collect()}
+    assert len(got) == 24
+    # Ships: 50 in November 2023 and 120 in February 2024, so each month is 12 average months once.
+    assert got[("Ships", 11)] == pytest.approx((6.0, 2))
+    assert got[("Ships", 2)] == pytest.approx((6.0, 2))
+    assert got[("Ships", 5)] == pytest.approx((0.0, 2))
+    # Cars, December: 200 of 2023's 300 (mean 25) and nothing in 2024.
+    assert got[("Cars", 12)] == pytest.approx((4.0, 2))
+    overall = {r.month_id: r.seasonal_index for r in performance.seasonal_index(mini).collect()}
+    assert sum(overall.values()) == pytest.approx(12.0)
