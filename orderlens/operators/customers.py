@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import MONEY, money_sum, ratio
-from orderlens.operators.stats import join_groups, mean_median_count
+from orderlens.operators.stats import exact_quantiles, join_groups, mean_median_count
 
 MISSING_LABEL = "Missing"
 # Fractions reported by the customer-total percentile summary.
 QUANTILE_FRACTIONS = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
+# Quartile cut points of the recency, frequency and value scores.
+SCORE_FRACTIONS = (0.25, 0.5, 0.75)
 
 
 def named_customers(lines: DataFrame) -> DataFrame:
@@ -179,3 +181,50 @@ def customer_segments(lines: DataFrame) -> DataFrame:
     return scored.select(
         "customer_name", "recency_days", "n_orders", "months_active", "total_sales", "cvi", seg.alias("segment")
     )
+
+
+def _score(c: str, cuts: list, higher_is_better: bool) -> F.Column:
+    """1 plus the number of cut points the value is strictly better than (null stays null)."""
+    score = F.lit(1)
+    for cut in cuts:
+        if cut is not None:
+            beats = F.col(c) > F.lit(cut) if higher_is_better else F.col(c) < F.lit(cut)
+            score = score + beats.cast("int")
+    return score
+
+
+def recency_frequency_value(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and value scores from 1 to 4 per customer, by quartile among customers.
+
+    Measures: recency_days (days from the customer's last order day to the latest
+    order day in the data), n_orders (distinct order numbers) and total_sales.
+    The cut points are the exact 25th, 50th and 75th percentiles of each measure
+    over all customers, interpolated between neighbouring values. A score is 1
+    plus the number of cut points the customer is strictly better than: a higher
+    frequency or value, a lower recency. Tied customers share a score. rfm_cell
+    joins the three scores, "444" being the best customers.
+
+    The per-customer measures are checkpointed once; the cut points come from
+    distributed passes over them (see ``exact_quantiles``) and scoring is a
+    projection, so nothing is ranked in one partition.
+    """
+    last_day = lines.agg(F.max(F.to_date("order_date")).alias("d")).first()["d"]
+    measures = named_customers(lines).groupBy("customer_name").agg(
+        F.max("order_date").alias("last_order"),
+        F.count_distinct("order_number").alias("n_orders"),
+        money_sum("sales").alias("total_sales"),
+    ).select(
+        "customer_name",
+        F.datediff(F.lit(last_day), F.to_date("last_order")).alias("recency_days"),
+        "n_orders",
+        "total_sales",
+    ).checkpoint()
+    cuts = exact_quantiles(measures, ["recency_days", "n_orders", "total_sales"], SCORE_FRACTIONS)
+    r = _score("recency_days", cuts["recency_days"], higher_is_better=False)
+    f = _score("n_orders", cuts["n_orders"], higher_is_better=True)
+    m = _score("total_sales", cuts["total_sales"], higher_is_better=True)
+    return measures.select(
+        "customer_name", "recency_days", "n_orders", "total_sales",
+        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+        F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_cell"),
+    )

@@ -53,6 +53,11 @@ def cvi_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.cvi_by(_lines(spark, base_dir), "country")
 
 
+def customer_recency_frequency_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartile scores of recency, order count and total sales for every named customer."""
+    return customers.recency_frequency_value(_lines(spark, base_dir))
+
+
 def approx_cvi_by_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.approx_cvi_by(_lines(spark, base_dir), "territory")
 

@@ -146,3 +146,15 @@ def test_product_line_seasonal_index(mini):
     assert got[("Cars", 12)] == pytest.approx((4.0, 2))
     overall = {r.month_id: r.seasonal_index for r in performance.seasonal_index(mini).collect()}
     assert sum(overall.values()) == pytest.approx(12.0)
+
+
+def test_recency_frequency_value(mini):
+    got = {r.customer_name: (r.recency_days, r.n_orders, r.r_score, r.f_score, r.m_score, r.rfm_cell)
+           for r in customers.recency_frequency_value(mini).collect()}
+    # Recency cut points 0.75, 126, 262.5; orders 1, 2, 3.25; sales 70, 380, 710.
+    assert got == {
+        "A": (1, 4, 3, 4, 4, "344"),
+        "B": (0, 3, 4, 3, 3, "433"),
+        "C": (297, 1, 1, 1, 2, "112"),
+        "D": (251, 1, 2, 1, 1, "211"),
+    }
