@@ -68,10 +68,15 @@ def order_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
     """Parses raw extract lines into a typed table, quarantines over-long lines and stores the
-    reject count per file. Returns the typed table's path."""
+    reject count per file. Returns the typed table's path.
+
+    The raw lines are read twice, once per stored table; the counts per file come from
+    the stored quarantine, which holds only the rejected lines.
+    """
     store.create_table(csv_extract.typed_lines(raw), f"{out_dir}/typed")
     store.create_table(csv_extract.rejected_lines(raw), f"{out_dir}/quarantine")
-    store.create_table(csv_extract.reject_counts(raw), f"{out_dir}/reject_counts")
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    store.create_table(csv_extract.count_rejects(quarantined), f"{out_dir}/reject_counts")
     return f"{out_dir}/typed"
 
 

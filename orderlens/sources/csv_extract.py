@@ -96,4 +96,9 @@ def typed_lines(raw: DataFrame, n_columns: int = len(CSV_HEADER)) -> DataFrame:
 
 def reject_counts(raw: DataFrame, n_columns: int = len(CSV_HEADER)) -> DataFrame:
     """Rejected lines per extract file."""
-    return rejected_lines(raw, n_columns).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return count_rejects(rejected_lines(raw, n_columns))
+
+
+def count_rejects(rejected: DataFrame) -> DataFrame:
+    """Rejected lines per extract file, from rows shaped as ``rejected_lines`` returns them."""
+    return rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rejected"))

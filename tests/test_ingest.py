@@ -101,3 +101,11 @@ def test_dirty_csv_lines(spark):
     decoded = csv_extract.decoded_lines(raw)
     assert [r.n_fields for r in decoded.orderBy("line_no").collect()] == [3, 2, 4, 3, 2]
     assert [r.line_no for r in csv_extract.rejected_lines(raw, 3).collect()] == [4]
+
+
+def test_stored_reject_counts(spark, odd, tmp_path):
+    raw = tables.order_csv_lines(spark, odd)
+    ij.ingest_csv(spark, raw, str(tmp_path / "ingest"))
+    stored = {r.file_name: r.n_rejected for r in spark.read.parquet(str(tmp_path / "ingest" / "reject_counts")).collect()}
+    assert stored == {r.file_name: r.n_rejected for r in csv_extract.reject_counts(raw).collect()}
+    assert sum(stored.values()) == ij.order_csv_rejects(spark, odd).count()
