@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple:
+    """(min, max) of ``column``, computed by the database; databases may upper-case the names."""
     query = f"(select min({column}) as lo, max({column}) as hi from {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    fields = {k.lower(): v for k, v in row.asDict().items()}
+    return fields["lo"], fields["hi"]
 
 
 def import_table(
