@@ -25,17 +25,16 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
 def order_line_conflicts(lines: DataFrame) -> DataFrame:
     """Order lines stored in two or more differing versions.
 
-    Rows are hash-partitioned once by the line key; counting distinct versions and
-    then summarising per line both run on that partitioning without a second shuffle.
+    One grouped aggregate with a single distinct count: Spark first aggregates by
+    (line, version) map-side, so repeated copies of a row collapse inside each task
+    even when one group of copies holds a large share of the rows; the whole rows
+    are shuffled once, by (line, version), and only narrow per-line partial counts
+    are shuffled again, by line.
     """
-    versions = (
-        lines.repartition(*LINE_KEY)
-        .groupBy(*lines.columns)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    per_line = versions.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.sum("_rows").alias("n_rows"),
+    version = F.struct(*[F.col(c) for c in lines.columns if c not in LINE_KEY])
+    per_line = lines.groupBy(*LINE_KEY).agg(
+        F.count_distinct(version).alias("n_versions"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.min("quantity_ordered").alias("min_quantity"),
         F.max("quantity_ordered").alias("max_quantity"),
     )
