@@ -70,15 +70,23 @@ class StreamingRollup:
         self.lo, self.hi = rollup.order_day_bounds(lines)
 
     def rollup_of(self, feed_lines: DataFrame | None) -> DataFrame:
+        """The rollup of history plus ``feed_lines`` (dated lines in order-line shape).
+
+        The feed lines are read once per call: their (product, day) sums, the null
+        product included, are checkpointed, and the day range and the product list
+        come from those few rows.
+        """
         sums = self.spark.read.parquet(self.base_sums_path)
         keys = self.spark.read.parquet(self.base_keys_path)
         lo, hi = self.lo, self.hi
         if feed_lines is not None:
-            flo, fhi = rollup.order_day_bounds(feed_lines)
-            if flo is not None:
-                lo, hi = min(lo, flo), max(hi, fhi)
-            sums = sums.unionByName(rollup.daily_sums(feed_lines))
-            keys = keys.unionByName(feed_lines.select("product_code")).distinct()
+            feed_sums = rollup.daily_sums(feed_lines, count_null_key=True).checkpoint()
+            bounds = feed_sums.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi")).first()
+            if bounds["lo"] is not None:
+                lo, hi = min(lo, bounds["lo"]), max(hi, bounds["hi"])
+            # Lines without a product widen the range and add the null product, whose series stays 0.
+            sums = sums.unionByName(feed_sums.where(F.col("product_code").isNotNull()))
+            keys = keys.unionByName(feed_sums.select("product_code")).distinct()
         # Re-aggregate: a (product, day) may have both history and feed sales.
         sums = sums.groupBy("product_code", "date_actual").agg(F.sum("total_sales").alias("total_sales"))
         dense = rollup.dense_daily(sums, keys, self.calendar, lo, hi)
