@@ -4,8 +4,10 @@
 median is exact (the average of the two middle values for an even count) but no
 group's values are ever gathered in one place: an approximate percentile first
 brackets the middle ranks, the values below the bracket are only counted, and
-just the few values inside it are sorted to pick the exact middle. When the
-bracket check fails (it should not), the group falls back to its full value list.
+the values inside it are reduced to (value, count) pairs and ordered to pick the
+exact middle, so a value shared by a large share of a group is a single pair.
+When the bracket check fails (the percentile's error bound rules this out; small
+groups are bracketed exactly), the group falls back to its full value list.
 """
 
 from __future__ import annotations
@@ -39,19 +41,35 @@ def mean_median_count(df: DataFrame, group_cols: Sequence[str], value_col: str)
         ).alias("_b"),
     ).select(*g, "mean", "count", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     joined = join_groups(vals, stats.select(*g, "_lo", "_hi"), g)
-    counted = joined.groupBy(*g).agg(
+    # One pass: values below the bracket are counted, values inside it become
+    # (value, count) pairs, so a value shared by many rows of a group is one pair.
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    parts = joined.groupBy(*g, F.when(inside, F.col("_v")).alias("_bv")).agg(
         F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
-        F.sort_array(
-            F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v")))
-        ).alias("_mid"),
+        F.count(F.lit(1)).alias("_c"),
     )
-    out = join_groups(stats, counted, g)
-    i1 = (F.floor((F.col("count") - 1) / 2) - F.col("_below")).cast("int")
-    i2 = (F.floor(F.col("count") / 2) - F.col("_below")).cast("int")
-    ok = (i1 >= 0) & (i2 < F.size("_mid"))
+    below = parts.groupBy(*g).agg(F.sum("_below").alias("_below"))
+    pairs = join_groups(parts.where(F.col("_bv").isNotNull()).select(*g, "_bv", "_c"), below, g)
+    key = [F.col(c) for c in g]
+    w = Window.partitionBy(*key).orderBy("_bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # ``_upto`` counts the group's values <= _bv, so _bv fills the 0-based positions [_upto - _c, _upto).
+    ranked = join_groups(
+        pairs.select(*g, "_bv", "_below", (F.col("_below") + F.sum("_c").over(w)).alias("_upto")),
+        stats.select(*g, "count"), g,
+    )
+    i1 = F.floor((F.col("count") - 1) / 2)
+    i2 = F.floor(F.col("count") / 2)
+    picked = ranked.groupBy(*g).agg(
+        F.first("_below").alias("_below"),
+        F.min(F.when(F.col("_upto") > i1, F.col("_bv"))).alias("_a"),
+        F.min(F.when(F.col("_upto") > i2, F.col("_bv"))).alias("_b"),
+        F.first(i1).alias("_i1"),
+    )
+    out = join_groups(stats, picked, g, "left")
+    ok = F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_below") <= F.col("_i1"))
     bracketed = out.select(
-        *g, "mean", "count", ok.alias("_ok"),
-        F.when(ok, (F.element_at("_mid", i1 + 1) + F.element_at("_mid", i2 + 1)) / 2).alias("median"),
+        *g, "mean", "count", F.coalesce(ok, F.lit(False)).alias("_ok"),
+        F.when(ok, (F.col("_a") + F.col("_b")) / 2).alias("median"),
     )
     # Groups whose bracket missed the middle (not expected) take the full-list median.
     missed = bracketed.where(~F.col("_ok")).select(*g)
