@@ -40,25 +40,28 @@ def mean_median_count(df: DataFrame, group_cols: Sequence[str], value_col: str)
             "_v", F.array(F.lit(max(0.0, 0.5 - _MARGIN)), F.lit(min(1.0, 0.5 + _MARGIN))), ACCURACY
         ).alias("_b"),
     ).select(*g, "mean", "count", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    joined = join_groups(vals, stats.select(*g, "_lo", "_hi"), g)
+    joined = join_groups(vals, stats.select(*g, "count", "_lo", "_hi"), g)
     # One pass: values below the bracket are counted, values inside it become
     # (value, count) pairs, so a value shared by many rows of a group is one pair.
     inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
     parts = joined.groupBy(*g, F.when(inside, F.col("_v")).alias("_bv")).agg(
         F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
         F.count(F.lit(1)).alias("_c"),
+        F.first("count").alias("_n"),
     )
-    below = parts.groupBy(*g).agg(F.sum("_below").alias("_below"))
-    pairs = join_groups(parts.where(F.col("_bv").isNotNull()).select(*g, "_bv", "_c"), below, g)
+    # One window per group over its few pairs; the row outside the bracket (null _bv)
+    # sorts first and carries the count below. ``_upto`` counts the group's values
+    # <= _bv, so _bv fills the 0-based positions [_upto - _c, _upto).
     key = [F.col(c) for c in g]
-    w = Window.partitionBy(*key).orderBy("_bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # ``_upto`` counts the group's values <= _bv, so _bv fills the 0-based positions [_upto - _c, _upto).
-    ranked = join_groups(
-        pairs.select(*g, "_bv", "_below", (F.col("_below") + F.sum("_c").over(w)).alias("_upto")),
-        stats.select(*g, "count"), g,
-    )
-    i1 = F.floor((F.col("count") - 1) / 2)
-    i2 = F.floor(F.col("count") / 2)
+    whole = Window.partitionBy(*key)
+    running = whole.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.sum("_below").over(whole)
+    ranked = parts.select(
+        *g, "_bv", "_n", below.alias("_below"),
+        (below + F.coalesce(F.sum(F.when(F.col("_bv").isNotNull(), F.col("_c"))).over(running), F.lit(0))).alias("_upto"),
+    ).where(F.col("_bv").isNotNull())
+    i1 = F.floor((F.col("_n") - 1) / 2)
+    i2 = F.floor(F.col("_n") / 2)
     picked = ranked.groupBy(*g).agg(
         F.first("_below").alias("_below"),
         F.min(F.when(F.col("_upto") > i1, F.col("_bv"))).alias("_a"),
