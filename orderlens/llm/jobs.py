@@ -13,6 +13,7 @@ from orderlens.llm.decontamination import find_leaks
 from orderlens.llm.jaccard_join import similar_documents
 from orderlens.llm.language import fit_languages, predict_language
 from orderlens.llm.main_text import extract_main_text
+from orderlens.llm.near_vectors import link_vectors
 from orderlens.llm.shard_tree import balanced_tree, grown, number_within, place
 from orderlens.llm.stored import stored
 from orderlens.llm.token_counts import count_tokens
@@ -36,6 +37,11 @@ def word_vocabulary(folder: str | None = None) -> BpeVocabulary:
     return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's number of near copies and the group they connect it to."""
+    return link_vectors(read_table(spark, base_dir, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rule that decides about each page's address, and its verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
