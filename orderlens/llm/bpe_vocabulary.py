@@ -72,7 +72,8 @@ class BpeVocabulary:
                 out.append(part)
             else:
                 # Lower case letter by letter: a capital sigma becomes the same letter everywhere.
-                out += word.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                out += word.findall(plain.lower())
         return out
 
     def symbols(self, word: str) -> list[int]:
