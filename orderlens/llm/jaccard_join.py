@@ -17,10 +17,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -52,23 +53,25 @@ def _largest_sizes(percent: int) -> list[int]:
 def cell_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Digests of a set's cells; two different sets with the given similarity have one in common.
 
-    A set joins the cells of its own size class and of the one below. If a cell stays empty,
-    the tokens are dealt anew, as two sets may agree in nothing but the empty cell.
+    A set joins the cells of its own size class and of the one below. There are some more
+    cells than the tokens in which two such sets can differ, for those that stay empty. If even
+    more stay empty, the tokens are dealt anew, as two sets may agree in empty cells alone.
     """
     classes, out = _largest_sizes(percent), []
     own = bisect_left(classes, len(tokens))
     for size_class in {own, max(own - 1, 0)}:
-        largest = classes[size_class]
+        largest, least = classes[size_class], classes[size_class - 1] + 1 if size_class else 1
         differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
         if not differ or not len(tokens):
             continue  # only equal sets are that similar
+        n_cells = differ + 2 + int(3 * (differ + 1) * exp(-least / (differ + 1)))
         for turn in range(8):
             dealt = tokens if turn == 0 else np.sort(scramble(tokens + np.uint64(turn)))
-            cell = (dealt >> np.uint64(32)) * np.uint64(differ + 1) >> np.uint64(32)
+            cell = (dealt >> np.uint64(32)) * np.uint64(n_cells) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
             label = cell[starts] + np.uint64((size_class * 8 + turn + 1) << 40)
             out.append(scramble(np.add.reduceat(dealt, starts) + scramble(label)))
-            if len(starts) == differ + 1:
+            if len(starts) > differ:
                 break
         else:
             out.append(np.array([size_class], np.uint64))
@@ -85,25 +88,52 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(scramble(tokens ^ np.uint64(len(tokens))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _shapes(size: int, percent: int):
-    """Size, key and cell digests of a text's set. Copies of a set met before in the task have no cells."""
-    @F.arrow_udf("struct<n: bigint, key: bigint, cells: array<bigint>>")
+def _shapes(size: int):
+    """Size and key of each text's set."""
+    @F.arrow_udf("struct<n: bigint, key: bigint>")
     def shapes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, seen = word_hashes(), set()
+        words = word_hashes()
         for texts in batches:
-            sizes, keys, cells = [], [], []
+            sizes, keys = [], []
             for t in texts:
                 tokens = shingle_set(t.as_py(), words, size)
                 words.trim()
                 sizes.append(len(tokens))
+                keys.append(_set_key(tokens))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["n", "key"])
+    return shapes
+
+
+def _cells(size: int, percent: int):
+    """Key and cell digests of each text's set, combined within a batch.
+
+    A digest that several sets of the batch have is listed for the first of them only, and all
+    of them are marked as shared. Copies of a set met before in the task list nothing.
+    """
+    @F.arrow_udf("struct<key: bigint, shared: boolean, cells: array<bigint>>")
+    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, seen = word_hashes(), set()
+        for texts in batches:
+            keys, own = [], []
+            for t in texts:
+                tokens = shingle_set(t.as_py(), words, size)
+                words.trim()
                 keys.append(key := _set_key(tokens))
-                cells.append(cell_digests(tokens if key not in seen else tokens[:0], percent))
+                own.append(np.unique(cell_digests(tokens if key not in seen else tokens[:0], percent)))
                 seen.add(key)
             if len(seen) > 1_000_000:
                 seen.clear()
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _lists(cells)],
-                                             ["n", "key", "cells"])
-    return shapes
+            owner, digests = np.repeat(np.arange(len(own)), list(map(len, own))), np.concatenate([*own, np.empty(0, np.uint64)])
+            order = np.argsort(digests, kind="stable")
+            again = np.concatenate([[False], np.diff(digests[order]) == 0])[:len(order)]
+            shared = np.zeros(len(own), bool)
+            shared[owner[order[again]]] = shared[owner[order[np.flatnonzero(again) - 1]]] = True
+            first = np.ones(len(order), bool)
+            first[order[again]] = False
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[first], minlength=len(own)))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(digests[first].view(np.int64)))
+            yield pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(shared), lists], ["key", "shared", "cells"])
+    return cells
 
 
 def _token_lists(size: int):
@@ -130,7 +160,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Sets are compared by 64-bit hashes of their shingles.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    shapes = stored(docs.select("doc_id", _shapes(size, percent)("text").alias("s")).select("doc_id", "s.*"), "shapes")
+    shapes = stored(docs.select("doc_id", _shapes(size)("text").alias("s")).select("doc_id", "s.*"), "shapes")
     sets = shapes.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
     links = _links(docs, shapes, size, percent)
     members = connected_components(links, "one", "other")
@@ -147,15 +177,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _links(docs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between different sets, by key: enough of them to connect all sets that links connect."""
-    cells = shapes.select("key", F.explode("cells").alias("cell"))
-    shared = stored(cells.groupBy("cell").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-                    .where("a != b").select("cell"), "shared-cells")
-    keys = cells.join(shared, "cell").select("key").distinct()
+    cells = docs.select(_cells(size, percent)("text").alias("c")).select("c.key", "c.shared", F.explode_outer("c.cells").alias("cell"))
+    same = Window.partitionBy("cell")
+    keys = (cells.withColumn("cell", F.coalesce("cell", "key"))
+            .withColumn("met", F.min("key").over(same) != F.max("key").over(same))
+            .where("shared or met").select("key").distinct())
     ids = stored(shapes.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(),
                  "candidates")
     sets = stored(
         docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select(_token_lists(size)("text").alias("s"))
-        .select("s.key", "s.tokens", F.size("s.tokens").alias("n")).where("n > 0").dropDuplicates(["key"]), "token-sets")
+        .select("s.key", "s.tokens", F.size("s.tokens").alias("n")).dropDuplicates(["key"]), "token-sets")
     listed = stored(_rarest_tokens(sets, percent), "token-lists")
 
     def reachable(n, place, other_n, other_place):
