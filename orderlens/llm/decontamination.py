@@ -9,6 +9,7 @@ for one value of the document throughout.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,19 +51,36 @@ def _features(word: str) -> tuple[int, int, bool]:
     return (NAME if bare[0].isupper() and not bare.isupper() else plain), plain, ends
 
 
-def template(text: str | None, words: Lookup) -> tuple[list[str], np.ndarray]:
+class Words(Lookup):
+    """Row numbers of words in a table of their features."""
+
+    def __init__(self):
+        super().__init__(self._add)
+        self.inside, self.first, self.ends = array("Q"), array("Q"), array("B")
+
+    def _add(self, word: str) -> int:
+        for column, value in zip((self.inside, self.first, self.ends), _features(word)):
+            column.append(value)
+        return len(self.ends) - 1
+
+    def trim(self) -> None:
+        if len(self.ends) > self.limit:
+            self.clear()
+            self.inside, self.first, self.ends = array("Q"), array("Q"), array("B")
+
+
+def template(text: str | None, words: Words) -> tuple[list[str], np.ndarray]:
     """The words of a text and the hashes of their template: placeholders for numbers, units and names.
 
     A capitalised word is a name unless it starts a sentence. Punctuation is no word.
     """
+    words.trim()
     found = (text or "").split()
     if not found:
         return [], np.empty(0, np.uint64)
-    features = [words[w] for w in found]
-    inside, first, ends = (np.fromiter((f[i] for f in features), kind, len(features))
-                           for i, kind in enumerate((np.uint64, np.uint64, bool)))
-    starts = np.concatenate([[True], ends[:-1]])
-    hashes = np.where(starts, first, inside)
+    rows = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
+    starts = np.concatenate([[True], np.frombuffer(words.ends, np.uint8)[rows[:-1]] > 0])
+    hashes = np.where(starts, np.frombuffer(words.first, np.uint64)[rows], np.frombuffer(words.inside, np.uint64)[rows])
     kept = np.flatnonzero(hashes)
     return [found[i] for i in kept] if len(kept) < len(found) else found, hashes[kept]
 
@@ -71,13 +89,12 @@ def _windows(filter_bits: np.ndarray | None):
     """The windows of each text; with a filter, only those that it lets through."""
     @F.arrow_udf(_WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = Lookup(_features)
+        words = Words()
         holders = np.array([NUMBER, UNIT, NAME], np.uint64)
         for texts in batches:
             out = []
             for t in texts:
                 found, hashes = template(t.as_py(), words)
-                words.trim()
                 joined = window_hashes(hashes, WINDOW)
                 hits = np.arange(len(joined))
                 if filter_bits is not None and len(joined):
