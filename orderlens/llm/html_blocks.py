@@ -38,7 +38,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
             if tag == "br":
                 parts.append(" ")
             continue
-        if text := _joined(parts):
+        if any(parts) and (text := _joined(parts)):
             yield tuple(path), text
         parts = []
         if m[2]:
@@ -48,8 +48,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
             continue
         if tag in SELF_ENDING and tags and tags[-1] == tag:
             del tags[-1], path[-1]
-        names = ".".join(" ".join(filter(None, n)) for n in _NAMED.findall(m[4])).lower().replace(" ", ".")
-        element = f"{tag}.{names}" if names else tag
+        element = tag
+        if m[4] and (named := _NAMED.findall(m[4])):
+            element += "." + ".".join("".join(n) for n in named).lower().replace(" ", ".")
         yield (*path, element), None
         if tag not in VOID:
             tags.append(tag)
@@ -60,4 +61,5 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
 
 
 def _joined(parts: list[str]) -> str:
-    return " ".join(unescape("".join(parts)).split())
+    text = "".join(parts)
+    return " ".join((unescape(text) if "&" in text else text).split())

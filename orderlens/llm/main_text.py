@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ ASIDE_NAMES = frozenset(
 CONTAINERS = frozenset("html body main article section div td center".split())
 
 
+@lru_cache(100_000)
 def _is_aside(element: str) -> bool:
     tag, *names = re.split(r"[.\-_]", element)
     return tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
@@ -48,8 +50,9 @@ def page_tokens(page: str) -> list[dict]:
         if text is None:
             times[element, None] += 1
         else:
-            times[element, _text_key(text)] += 1
-            chars[element, _text_key(text)] += len(text)
+            key = _text_key(text)
+            times[element, key] += 1
+            chars[element, key] += len(text)
             chars[element, None] += len(text)
     return [{"element": e, "fixed": key, "times": n, "chars": chars[e, key]} for (e, key), n in times.items()]
 
