@@ -3,8 +3,8 @@
 Every link is found, and no step pairs up the members of a large group:
 
 1. Documents with equal sets become one. The tokens of a set are dealt into cells by hash,
-   one cell more than the tokens in which two linked sets can differ, so linked sets agree
-   on a whole cell. Sets that share no cell with another one have no links and drop out.
+   more cells than the tokens in which two linked sets can differ, so linked sets agree on
+   whole cells. Sets that share too few cells with others have no links and drop out.
 2. The rest list their rarest tokens, of which linked sets share one. Each set is compared
    with the hub of each listed token, the set that lists it first. Linked sets form groups.
 3. A token-group matrix stores the union of the tokens that each group lists, with the
@@ -50,21 +50,22 @@ def _largest_sizes(percent: int) -> list[int]:
     return sizes
 
 
-def cell_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Digests of a set's cells; two different sets with the given similarity have one in common.
+def cell_digests(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Digests of a set's cells, and how many of them a different set as similar has at least.
 
-    A set joins the cells of its own size class and of the one below. There are some more
-    cells than the tokens in which two such sets can differ, for those that stay empty. If even
-    more stay empty, the tokens are dealt anew, as two sets may agree in empty cells alone.
+    A set joins the cells of its own size class and of the one below. There are a quarter more
+    cells than the tokens in which two such sets can differ, and some for those that stay
+    empty. If too many stay empty, the tokens are dealt anew, as two sets may agree in empty
+    cells alone.
     """
-    classes, out = _largest_sizes(percent), []
+    classes, out, needed = _largest_sizes(percent), [], []
     own = bisect_left(classes, len(tokens))
     for size_class in {own, max(own - 1, 0)}:
         largest, least = classes[size_class], classes[size_class - 1] + 1 if size_class else 1
         differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
         if not differ or not len(tokens):
             continue  # only equal sets are that similar
-        n_cells = differ + 2 + int(3 * (differ + 1) * exp(-least / (differ + 1)))
+        n_cells = differ + 2 + differ // 4 + int(3 * (differ + 1) * exp(-least / (differ + 1)))
         for turn in range(8):
             dealt = tokens if turn == 0 else np.sort(scramble(tokens + np.uint64(turn)))
             cell = (dealt >> np.uint64(32)) * np.uint64(n_cells) >> np.uint64(32)
@@ -72,10 +73,12 @@ def cell_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
             label = cell[starts] + np.uint64((size_class * 8 + turn + 1) << 40)
             out.append(scramble(np.add.reduceat(dealt, starts) + scramble(label)))
             if len(starts) > differ:
+                needed.append(1 if turn else len(starts) - differ)
                 break
         else:
+            needed.append(1)
             out.append(np.array([size_class], np.uint64))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return np.concatenate([*out, np.empty(0, np.uint64)]), min(needed, default=1)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -107,32 +110,35 @@ def _shapes(size: int):
 def _cells(size: int, percent: int):
     """Key and cell digests of each text's set, combined within a batch.
 
-    A digest that several sets of the batch have is listed for the first of them only, and all
-    of them are marked as shared. Copies of a set met before in the task list nothing.
+    A digest that several sets of the batch have is listed for the first of them only, and
+    counts as met for all of them. Copies of a set met before in the task list nothing.
     """
-    @F.arrow_udf("struct<key: bigint, shared: boolean, cells: array<bigint>>")
+    @F.arrow_udf("struct<key: bigint, needed: int, met: int, cells: array<bigint>>")
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, seen = word_hashes(), set()
         for texts in batches:
-            keys, own = [], []
+            keys, needed, own = [], [], []
             for t in texts:
                 tokens = shingle_set(t.as_py(), words, size)
                 words.trim()
                 keys.append(key := _set_key(tokens))
-                own.append(np.unique(cell_digests(tokens if key not in seen else tokens[:0], percent)))
+                digests, least = cell_digests(tokens if key not in seen else tokens[:0], percent)
+                own.append(np.unique(digests))
+                needed.append(least)
                 seen.add(key)
             if len(seen) > 1_000_000:
                 seen.clear()
             owner, digests = np.repeat(np.arange(len(own)), list(map(len, own))), np.concatenate([*own, np.empty(0, np.uint64)])
             order = np.argsort(digests, kind="stable")
             again = np.concatenate([[False], np.diff(digests[order]) == 0])[:len(order)]
-            shared = np.zeros(len(own), bool)
-            shared[owner[order[again]]] = shared[owner[order[np.flatnonzero(again) - 1]]] = True
+            several = again | np.concatenate([again[1:], [False]])[:len(order)]
+            met = np.bincount(owner[order[several]], minlength=len(own))
             first = np.ones(len(order), bool)
             first[order[again]] = False
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner[first], minlength=len(own)))])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(digests[first].view(np.int64)))
-            yield pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(shared), lists], ["key", "shared", "cells"])
+            yield pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(needed, pa.int32()), pa.array(met, pa.int32()), lists],
+                                             ["key", "needed", "met", "cells"])
     return cells
 
 
@@ -177,11 +183,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _links(docs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between different sets, by key: enough of them to connect all sets that links connect."""
-    cells = docs.select(_cells(size, percent)("text").alias("c")).select("c.key", "c.shared", F.explode_outer("c.cells").alias("cell"))
+    cells = docs.select(_cells(size, percent)("text").alias("c")).select("c.key", "c.needed", "c.met", F.posexplode_outer("c.cells"))
     same = Window.partitionBy("cell")
-    keys = (cells.withColumn("cell", F.coalesce("cell", "key"))
-            .withColumn("met", F.min("key").over(same) != F.max("key").over(same))
-            .where("shared or met").select("key").distinct())
+    elsewhere = F.min("key").over(same) != F.max("key").over(same)
+    keys = (cells.select("key", "needed", F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("met")).otherwise(0).alias("met"),
+                         F.coalesce("col", "key").alias("cell"))
+            .withColumn("met", F.col("met") + elsewhere.cast("int"))
+            .groupBy("key").agg(F.sum("met").alias("met"), F.min("needed").alias("needed")).where("met >= needed").select("key"))
     ids = stored(shapes.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(),
                  "candidates")
     sets = stored(

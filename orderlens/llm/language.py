@@ -48,7 +48,7 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                  sample_rows: int = 20_000, entries: int = 150_000) -> LanguageModel:
+                  sample_rows: int = 20_000, entries: int = 50_000) -> LanguageModel:
     """Counts words and n-grams per language on about ``sample_rows`` random labelled rows.
 
     ``entries`` bounds the (word, language) and the (n-gram, language) counts that the model
