@@ -35,21 +35,19 @@ def forecast_regression(lines: DataFrame, as_of: dt.date = AS_OF, by: Sequence[s
     """Per series: actual_ytd, predicted_rest, full_year_forecast and slope for the year of ``as_of``.
 
     Without ``by`` there is one series, returned with its year_id. With ``by``, rows
-    whose keys are null are left out, and every series starts at the overall first
-    month with sales.
+    whose keys are null are left out, and every series starts at the first month with
+    rows of any key. A series whose rows all come later is one of zeros.
     """
     keys = list(by) or ["_series"]
     year = as_of.year
     last_month = dt.date(as_of.year, as_of.month, 1)
     end = dt.datetime(as_of.year + (as_of.month == 12), as_of.month % 12 + 1, 1)
+    if not by:
+        lines = lines.withColumn("_series", F.lit(1))
     scoped = lines.where(F.col("order_date") < F.lit(end))
-    if by:
-        for c in by:
-            scoped = scoped.where(F.col(c).isNotNull())
-    else:
-        scoped = scoped.withColumn("_series", F.lit(1))
     first = scoped.agg(F.min(F.trunc(F.to_date("order_date"), "month")).alias("f")).first()["f"]
-    series_keys = scoped.select(*keys).distinct()
+    lines, scoped = lines.dropna(subset=keys), scoped.dropna(subset=keys)
+    series_keys = lines.select(*keys).distinct()
     if first is None or _months_between(first, last_month) < MIN_MONTHS:
         nulls = [F.lit(None).cast("double").alias(c) for c in ("actual_ytd", "predicted_rest", "full_year_forecast", "slope")]
         if by:

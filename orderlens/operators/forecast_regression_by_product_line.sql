@@ -1,11 +1,11 @@
 -- Per product line: least-squares fit of monthly sales (from the overall first month
 -- through June 2024) on month-of-year effects and a trend; 2024 full-year forecast.
-with scoped as (select * from order_lines where order_date < timestamp '2024-07-01' and product_line is not null),
+with scoped as (select * from order_lines where order_date < timestamp '2024-07-01'),
 f as (select min(date_trunc('month', order_date))::date as first from scoped),
 months as (
     select unnest(generate_series(f.first, date '2024-06-01', interval 1 month))::date as month from f
 ),
-keys as (select distinct product_line from scoped),
+keys as (select distinct product_line from order_lines where product_line is not null),
 monthly as (
     select product_line, date_trunc('month', order_date)::date as month, sum(sales)::double as y
     from scoped group by all

@@ -15,9 +15,12 @@ b as (
         case when lo = hi then hi + 0.5 else hi end as hi
     from b0
 ),
-w as (select column_name, lo, (hi - lo) / 30 as w from b),
+w as (
+    select column_name, lo, (hi - lo) / 30 as w, round(lo * 10000)::hugeint as lo_steps, round(hi * 10000)::hugeint as hi_steps
+    from b
+),
 c as (
-    select v.column_name, least(floor((v.x - w.lo) / w.w) + 1, 30)::integer as bin, count(*) as n
+    select v.column_name, least((round(v.x * 10000)::hugeint - lo_steps) * 30 // (hi_steps - lo_steps) + 1, 30)::integer as bin, count(*) as n
     from v join w using (column_name) group by all
 )
 select w.column_name, g.bin::integer as bin, w.lo + (g.bin - 1) * w.w as lower, w.lo + g.bin * w.w as upper,

@@ -101,6 +101,10 @@ def _measure_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(entries)).where(F.col("x").isNotNull())
 
 
+# Measures are counts and amounts of money; finer differences do not move a value to another bin.
+SMALLEST_STEP = 0.0001
+
+
 def _bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
@@ -114,10 +118,13 @@ def histogram(df: DataFrame, cols: Sequence[str] = NUMERIC_MEASURES, bins: int =
         return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, n bigint")
     used = list(bounds)
     edges = {c: _bin_edges(bounds[c][0], bounds[c][1], bins) for c in used}
-    lo_of = F.create_map(*[x for c in used for x in (F.lit(c), F.lit(edges[c][0]))])
-    w_of = F.create_map(*[x for c in used for x in (F.lit(c), F.lit(edges[c][2]))])
+    # Whole units of SMALLEST_STEP keep a value on a bin edge in the bin that starts there.
+    ends = {c: [round(e / SMALLEST_STEP) for e in edges[c][:2]] for c in used}
+    lo_of = F.create_map(*[x for c in used for x in (F.lit(c), F.lit(ends[c][0]).cast("decimal(20,0)"))])
+    span_of = F.create_map(*[x for c in used for x in (F.lit(c), F.lit(max(ends[c][1] - ends[c][0], 1)).cast("decimal(20,0)"))])
     vals = _measure_values(df, used)
-    b = F.least(F.floor((F.col("x") - lo_of[F.col("column_name")]) / w_of[F.col("column_name")]) + 1, F.lit(bins))
+    above = F.round(F.col("x") / SMALLEST_STEP).cast("decimal(20,0)") - lo_of[F.col("column_name")]
+    b = F.least(F.call_function("div", above * bins, span_of[F.col("column_name")]) + 1, F.lit(bins))
     counts = vals.groupBy("column_name", b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = df.sparkSession.range(1).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(edges[c][0]).alias("lo"),

@@ -44,7 +44,10 @@ def merge_feed_into(spark: SparkSession, order_lines_path: str, feed_df: DataFra
     # Stage first: the appended set is fixed before the table it was computed from changes.
     fresh.write.parquet(staged)
     rows = spark.read.parquet(staged)
-    store.append_new(spark, rows, order_lines_path, LINE_KEY)
+    # Every stored file holds all columns of the table; the feed has no values for some of them.
+    whole = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in stored.schema])
+    store.append_new(spark, whole, order_lines_path, LINE_KEY)
     return rows
 
 
@@ -76,7 +79,7 @@ def ingest_csv(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
     store.create_table(csv_extract.typed_lines(raw), f"{out_dir}/typed")
     store.create_table(csv_extract.rejected_lines(raw), f"{out_dir}/quarantine")
     quarantined = spark.read.parquet(f"{out_dir}/quarantine")
-    store.create_table(csv_extract.count_rejects(quarantined), f"{out_dir}/reject_counts")
+    store.create_table(csv_extract.count_rejects(quarantined, raw), f"{out_dir}/reject_counts")
     return f"{out_dir}/typed"
 
 

@@ -35,14 +35,14 @@ TYPED_COLUMNS = {
     "year_id": "int", "msrp": "int",
 }
 
-# A double-quoted field, with doubled quotes inside.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted stretch. A field with doubled quotes inside is several stretches in a row.
+_QUOTED = r'"[^"]*"'
 _DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
 def decoded_lines(raw: DataFrame) -> DataFrame:
     """(file_name, line_no, text, n_fields) for every line that is neither a header nor blank."""
-    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
     unquoted = F.regexp_replace(F.col("text"), _QUOTED, "")
     n_fields = (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
     return (
@@ -96,9 +96,14 @@ def typed_lines(raw: DataFrame, n_columns: int = len(CSV_HEADER)) -> DataFrame:
 
 def reject_counts(raw: DataFrame, n_columns: int = len(CSV_HEADER)) -> DataFrame:
     """Rejected lines per extract file."""
-    return count_rejects(rejected_lines(raw, n_columns))
+    return count_rejects(rejected_lines(raw, n_columns), raw)
 
 
-def count_rejects(rejected: DataFrame) -> DataFrame:
-    """Rejected lines per extract file, from rows shaped as ``rejected_lines`` returns them."""
-    return rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rejected"))
+def count_rejects(rejected: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rejected lines per extract file of ``raw``, 0 for files without any.
+
+    ``rejected`` holds rows as ``rejected_lines`` returns them.
+    """
+    each = rejected.select("file_name", F.lit(1).alias("n")).unionByName(
+        raw.select("file_name", F.lit(0).alias("n")).distinct())
+    return each.groupBy("file_name").agg(F.sum("n").alias("n_rejected"))

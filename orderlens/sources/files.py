@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Writes ``df`` as CSV files with a header row; fields with commas or quotes are quoted.
+    """Writes ``df`` as CSV files with a header row; fields with commas or quotes are quoted,
+    and spaces around a value are kept.
 
     Output is written in parallel, one file per partition, as any Spark sink.
     """
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    df.write.mode(mode).option("header", True).option("escape", '"').options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_csv_once(df: DataFrame, path: str) -> DataFrame:
