@@ -182,7 +182,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def _links(docs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between different sets, by key: enough of them to connect all sets that links connect."""
+    """Pairs of different sets, by key, that connect all sets that links connect, and no others."""
     cells = docs.select(_cells(size, percent)("text").alias("c")).select("c.key", "c.needed", "c.met", F.posexplode_outer("c.cells"))
     same = Window.partitionBy("cell")
     elsewhere = F.min("key").over(same) != F.max("key").over(same)
@@ -207,7 +207,8 @@ def _links(docs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataF
                .select(F.col("key").alias("one"), F.col("hub.key").alias("other")).distinct())
     first = stored(_similar(to_hubs, sets, percent), "hub-links")
 
-    groups = connected_components(first, "one", "other").select(F.col("id").alias("key"), F.col("component_id").alias("group"))
+    groups = stored(connected_components(first, "one", "other")
+                    .select(F.col("id").alias("key"), F.col("component_id").alias("group")), "groups")
     listed = stored(listed.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "grouped-lists")
     matrix = listed.groupBy("token", F.col("group").alias("other_group")).agg(
         F.max(F.col("n") - F.col("place")).alias("reach"), F.min("n").alias("least_n"))
@@ -218,7 +219,9 @@ def _links(docs: DataFrame, shapes: DataFrame, size: int, percent: int) -> DataF
     inside = (opened.join(listed, ["token", "group"])
               .where(reachable(F.col("one_n"), F.col("one_place"), F.col("n"), F.col("place")))
               .select("one", F.col("key").alias("other")).distinct())
-    return first.unionByName(stored(_similar(inside, sets, percent), "group-links"))
+    # The groups stand for the links inside them, so only links between groups are left to follow.
+    return (groups.select(F.col("key").alias("one"), F.col("group").alias("other"))
+            .unionByName(stored(_similar(inside, sets, percent), "group-links")))
 
 
 def _rarest_tokens(sets: DataFrame, percent: int) -> DataFrame:
