@@ -4,7 +4,8 @@ Tables live at paths below a shared folder. Appends are keyed: rows whose key is
 already stored are dropped first, so a retried or replayed append adds nothing.
 Replacement writes a complete new snapshot folder and then repoints a catalog
 table at it with one metadata operation, so readers see the old or the new
-table, never a half-written one.
+table, never a half-written one. A step that must be whole to count leaves a mark,
+an empty file beside the data, once everything it wrote is in place.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -25,25 +27,43 @@ def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """The table at ``path``; a partitioned table without rows can only be read with a ``schema``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def _folder(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _folder(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _folder(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a partition column of the table at ``path``, from one folder listing."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    return _names(spark, path, f"{column}=")
+
+
+def mark(spark: SparkSession, path: str, kind: str, value: str) -> None:
+    """Notes in the folder ``path`` that the step ``value`` of this kind is whole. Readers of tables skip marks."""
+    fs, hpath = _folder(spark, f"{path}/_{kind}-{value}")
+    fs.create(hpath, True).close()
+
+
+def marks(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """The marked values of a kind, in order."""
+    return _names(spark, path, f"_{kind}-")
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -51,7 +71,7 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def new_rows_only(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
-                  stored_filter=None) -> DataFrame:
+                  stored_filter=None, schema: str | StructType | None = None) -> DataFrame:
     """Rows of ``df`` whose key (null equal to null) is not yet stored at ``path``.
 
     ``stored_filter`` limits the stored rows compared, for example to the partitions
@@ -59,7 +79,7 @@ def new_rows_only(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[
     """
     if not table_exists(spark, path):
         return df
-    stored = read_stored(spark, path)
+    stored = read_stored(spark, path, schema)
     if stored_filter is not None:
         stored = stored.where(stored_filter)
     stored = stored.select(*keys)
@@ -67,9 +87,9 @@ def new_rows_only(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
-               partition_by: Sequence[str] = (), stored_filter=None) -> None:
+               partition_by: Sequence[str] = (), stored_filter=None, schema: str | StructType | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored yet (idempotent on replay)."""
-    writer = new_rows_only(spark, df, path, keys, stored_filter).write.mode("append")
+    writer = new_rows_only(spark, df, path, keys, stored_filter, schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -59,7 +59,48 @@ def test_running_total_survives_a_calendar_gap(spark):
     lines = spark.createDataFrame([(dt.datetime(2024, 1, 1), "P", Decimal("10.00"))],
                                   "order_date timestamp_ntz, product_code string, sales decimal(18,2)")
     path = new_work_dir(spark, "gap")
-    store.create_table(rollup_jobs._with_month(rollup_jobs.rollup.daily_rollup(lines, calendar)), path, ["rollup_month"])
+    rollup_jobs.store_rollup(spark, rollup_jobs.rollup.daily_rollup(lines, calendar), path)
     assert rollup_jobs.append_next_day(spark, path, lines, calendar, lines.select("product_code").distinct()) == later
     last = rollup_jobs.read_rollup(spark, path).where(F.col("date_actual") == F.lit(later)).first()
     assert (last.sales_to_date, last.sales_45d) == (10, 0)
+
+
+def _sales(days, products):
+    """Invented sales: one line per day and product."""
+    return [(dt.datetime.combine(d, dt.time()), p, Decimal(i + 1)) for i, d in enumerate(days) for p in products]
+
+
+LINES = "order_date timestamp_ntz, product_code string, sales decimal(18,2)"
+
+
+def test_half_written_append_is_completed(spark):
+    days = [dt.date(2024, 1, 29) + dt.timedelta(days=i) for i in range(8)]
+    calendar = spark.createDataFrame([(d,) for d in days], "date_actual date")
+    sales = spark.createDataFrame(_sales(days, "ABC"), LINES)
+    products = sales.select("product_code").distinct()
+    whole = rollup_jobs.rollup.daily_rollup(sales, calendar)
+    path = new_work_dir(spark, "half")
+    early = sales.where(F.col("order_date") < F.lit(dt.datetime(2024, 1, 31)))
+    rollup_jobs.store_rollup(spark, rollup_jobs.rollup.daily_rollup(early, calendar), path)
+    # An append stopped half-way: some products of some later days are in place, others are not.
+    part = whole.where("date_actual > '2024-01-30' and date_actual < '2024-02-04' and product_code != 'B'")
+    rollup_jobs._with_month(part).write.mode("append").partitionBy("rollup_month").parquet(path)
+    assert rollup_jobs.read_rollup(spark, path).count() == 2 * 3
+    rollup_jobs.catch_up(spark, path, sales, calendar, products, days_per_commit=2)
+    assert sorted(rollup_jobs.read_rollup(spark, path).collect()) == sorted(whole.collect())
+
+
+def test_rollup_of_no_lines_is_empty(spark, sf001, tmp_path):
+    for name in ("order_lines", "order_line_feed", "calendar_days"):
+        table = tables.read_table(spark, sf001, name)
+        (table if name == "calendar_days" else table.limit(0)).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (rollup_jobs.daily_rollup_build, rollup_jobs.daily_rollup_next_day,
+                rollup_jobs.daily_rollup_catch_up, rollup_jobs.daily_rollup_audit):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_next_day_extends_a_given_rollup(spark, sf001):
+    path = rollup_jobs.build_stored_rollup(spark, sf001)
+    first = {r.date_actual for r in rollup_jobs.daily_rollup_next_day(spark, sf001, path).collect()}
+    second = {r.date_actual for r in rollup_jobs.daily_rollup_next_day(spark, sf001, path).collect()}
+    assert len(first) == len(second) == 1 and min(second) > max(first)
