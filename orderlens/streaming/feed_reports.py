@@ -3,11 +3,12 @@ quantity increases, and the dense daily rollup kept current with late and redeli
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import is_disrupted, money_sum, month_start
+from orderlens.functions.columns import MONEY, is_disrupted, money_sum, month_start
 from orderlens.operators import reports, rollup
 from orderlens.operators.feed import SALES_LINE_COLUMNS
 from orderlens.session import new_work_dir
@@ -15,6 +16,9 @@ from orderlens.sources import store, tables
 from orderlens.streaming.feed_stream import FirstDeliveryState, run_feed_stream
 
 
+BASE_SUMS = "base_sums"
+
+
 def dated_winners(state: FirstDeliveryState) -> DataFrame:
     return state.winners().where(F.col("order_date").isNotNull())
 
@@ -61,78 +65,71 @@ class StreamingRollup:
     def __init__(self, spark: SparkSession, base_dir: str, state_root: str):
         self.spark = spark
         self.calendar = tables.calendar_days(spark, base_dir)
-        lines = tables.order_lines(spark, base_dir)
-        self.base_sums_path = f"{state_root}/base_sums"
-        self.base_keys_path = f"{state_root}/base_keys"
-        if not store.table_exists(spark, self.base_sums_path):
-            store.create_table(rollup.daily_sums(lines), self.base_sums_path)
-            store.create_table(lines.select("product_code").distinct(), self.base_keys_path)
-        self.lo, self.hi = rollup.order_day_bounds(lines)
-
-    def rollup_of(self, feed_lines: DataFrame | None) -> DataFrame:
-        """The rollup of history plus ``feed_lines`` (dated lines in order-line shape).
-
-        The feed lines are read once per call: their (product, day) sums, the null
-        product included, are checkpointed, and the day range and the product list
-        come from those few rows.
-        """
-        sums = self.spark.read.parquet(self.base_sums_path)
-        keys = self.spark.read.parquet(self.base_keys_path)
-        lo, hi = self.lo, self.hi
-        if feed_lines is not None:
-            feed_sums = rollup.daily_sums(feed_lines, count_null_key=True).checkpoint()
-            bounds = feed_sums.agg(F.min("date_actual").alias("lo"), F.max("date_actual").alias("hi")).first()
-            if bounds["lo"] is not None:
-                lo, hi = min(lo, bounds["lo"]), max(hi, bounds["hi"])
-            # Lines without a product widen the range and add the null product, whose series stays 0.
-            sums = sums.unionByName(feed_sums.where(F.col("product_code").isNotNull()))
-            keys = keys.unionByName(feed_sums.select("product_code")).distinct()
-        # Re-aggregate: a (product, day) may have both history and feed sales.
-        sums = sums.groupBy("product_code", "date_actual").agg(F.sum("total_sales").alias("total_sales"))
-        dense = rollup.dense_daily(sums, keys, self.calendar, lo, hi)
-        return rollup.with_running_totals(dense)
+        whole = store.marks(spark, state_root, BASE_SUMS)
+        if not whole:
+            # A fresh folder each time: sums that a stopped run left half-written are never read.
+            whole = [uuid.uuid4().hex[:12]]
+            sums = rollup.daily_sums(tables.order_lines(spark, base_dir), count_null_key=True)
+            store.create_table(sums, f"{state_root}/{BASE_SUMS}-{whole[0]}")
+            store.mark(spark, state_root, BASE_SUMS, whole[0])
+        self.base_sums_path = f"{state_root}/{BASE_SUMS}-{whole[0]}"
 
     def publish(self, state: FirstDeliveryState) -> DataFrame:
-        return self.rollup_of(dated_winners(state).select(*SALES_LINE_COLUMNS))
+        """The rollup of the order lines and the feed's dated first deliveries so far.
+
+        The deliveries are read once per call: their (product, day) sums are checkpointed
+        with those of the order lines, and the day range and the product list come from
+        these few rows. Lines without a product widen the range and add the null product,
+        whose series stays 0.
+        """
+        feed_sums = rollup.daily_sums(dated_winners(state).select(*SALES_LINE_COLUMNS), count_null_key=True)
+        both = self.spark.read.parquet(self.base_sums_path).unionByName(feed_sums)
+        # Summed again: a (product, day) may have both history and feed sales.
+        sums = both.groupBy("product_code", "date_actual").agg(F.sum("total_sales").cast(MONEY).alias("total_sales")).checkpoint()
+        lo, hi = sums.agg(F.min("date_actual"), F.max("date_actual")).first()
+        if lo is None:
+            return rollup.with_running_totals(sums.where(F.lit(False)))
+        keys = sums.select("product_code").distinct()
+        dense = rollup.dense_daily(sums.where(F.col("product_code").isNotNull()), keys, self.calendar, lo, hi)
+        return rollup.with_running_totals(dense)
 
 
 def _stream(spark: SparkSession, base_dir: str, label: str, fn, feed_path: str | None = None,
+            state_root: str | None = None, table: str | None = None,
             max_files_per_trigger: int | None = None) -> DataFrame:
-    root = new_work_dir(spark, label)
-    table = f"{label}_{root[-12:]}"
+    """Runs ``fn`` over the feed files not seen yet and returns the result table.
+
+    With a ``state_root``, a later run continues where this one ended, in this session or
+    another; without one, the run starts anew. ``table`` names the result in the catalog.
+    """
+    root = state_root or new_work_dir(spark, label)
+    table = table or f"{label}_{root[-12:]}"
     run_feed_stream(spark, feed_path or tables.table_path(base_dir, tables.ORDER_LINE_FEED), root,
                     {table: fn}, max_files_per_trigger)
     return spark.table(table)
 
 
-def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First delivery of each order line, read from the feed as a stream."""
-    return _stream(spark, base_dir, "feed_dedup", lambda s: s.winners())
+def feed_dedup(spark: SparkSession, base_dir: str, **stream) -> DataFrame:
+    """First delivery of each order line, read from the feed as a stream. ``stream``: see ``_stream``."""
+    return _stream(spark, base_dir, "feed_dedup", lambda s: s.winners(), **stream)
 
 
-def streaming_sales_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream(spark, base_dir, "streaming_sales_performance", monthly_performance)
+def streaming_sales_performance(spark: SparkSession, base_dir: str, **stream) -> DataFrame:
+    return _stream(spark, base_dir, "streaming_sales_performance", monthly_performance, **stream)
 
 
-def streaming_disrupted_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream(spark, base_dir, "streaming_disrupted_orders", disrupted_by_status)
+def streaming_disrupted_orders(spark: SparkSession, base_dir: str, **stream) -> DataFrame:
+    return _stream(spark, base_dir, "streaming_disrupted_orders", disrupted_by_status, **stream)
 
 
-def streaming_quantity_increases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream(spark, base_dir, "streaming_quantity_increases", feed_quantity_increases)
+def streaming_quantity_increases(spark: SparkSession, base_dir: str, **stream) -> DataFrame:
+    return _stream(spark, base_dir, "streaming_quantity_increases", feed_quantity_increases, **stream)
 
 
 def streaming_daily_rollup(spark: SparkSession, base_dir: str, feed_path: str | None = None,
                            state_root: str | None = None, table: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Starts from the rollup of the order lines and keeps it current as the feed streams in."""
+    """The rollup of the order lines, kept current as the feed streams in. Resumes like ``_stream``."""
     root = state_root or new_work_dir(spark, "streaming_daily_rollup")
-    table = table or f"streaming_daily_rollup_{root[-12:]}"
     keeper = StreamingRollup(spark, base_dir, root)
-    if not spark.catalog.tableExists(table):
-        store.replace_table(spark, table, keeper.rollup_of(None), f"{root}/published/{table}")
-    run_feed_stream(spark, feed_path or tables.table_path(base_dir, tables.ORDER_LINE_FEED), root,
-                    {table: keeper.publish}, max_files_per_trigger)
-    return spark.table(table)
-
-
+    return _stream(spark, base_dir, "streaming_daily_rollup", keeper.publish, feed_path, root, table, max_files_per_trigger)

@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.operators.feed import LINE_KEY, first_deliveries
 from orderlens.sources import store
@@ -45,10 +46,14 @@ def feed_source(spark: SparkSession, feed_path: str, max_files_per_trigger: int
 
 
 class FirstDeliveryState:
-    """Candidate first deliveries stored below ``root``; ``winners()`` is the current answer."""
+    """Candidate first deliveries stored below ``root``; ``winners()`` is the current answer.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schema`` is that of the feed, so that a state without any delivery is an empty table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
         self.candidates = f"{self.root}/candidates"
 
@@ -56,7 +61,9 @@ class FirstDeliveryState:
         return store.table_exists(self.spark, self.candidates)
 
     def winners(self) -> DataFrame:
-        return first_deliveries(self.spark.read.parquet(self.candidates).drop("batch"))
+        if not self.has_rows():
+            return self.spark.createDataFrame([], self.schema)
+        return first_deliveries(self.spark.read.schema(self.schema).parquet(self.candidates).select(*self.schema.names))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch)
@@ -90,21 +97,29 @@ def run_feed_stream(
 
     ``publish`` maps catalog table names to functions of the state; each table is
     replaced after every micro-batch. Rerunning with the same ``state_root`` resumes
-    from the checkpoint and processes only new files.
+    from the checkpoint and processes only new files. A table that the session does not
+    know and no micro-batch published, as after a restart without new files, is
+    published from the stored state.
     """
-    state = FirstDeliveryState(spark, state_root)
+    source = feed_source(spark, feed_path, max_files_per_trigger)
+    state = FirstDeliveryState(spark, state_root, source.schema)
+
+    def republish(table: str) -> None:
+        store.replace_table(spark, table, publish[table](state), f"{state.root}/published/{table}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.add_batch(batch, batch_id)
-        for table, fn in publish.items():
-            store.replace_table(spark, table, fn(state), f"{state.root}/published/{table}")
+        for table in publish:
+            republish(table)
 
     query = (
-        feed_source(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
+        source.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{state.root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    for table in publish:
+        if not spark.catalog.tableExists(table):
+            republish(table)
     return state

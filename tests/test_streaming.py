@@ -54,3 +54,24 @@ def test_rollup_over_micro_batches_and_restart(spark, odd, split_feed, tmp_path)
     again = fr.streaming_daily_rollup(spark, odd, feed_path=str(staged), state_root=root,
                                       table="rollup_restart", max_files_per_trigger=1)
     assert again.count() == out.count()
+
+
+@pytest.mark.parametrize("name,job", STREAMS, ids=[n for n, _ in STREAMS])
+def test_restart_without_the_result_table(spark, odd, split_feed, tmp_path, name, job):
+    """Several micro-batches, a stop, more files, then a session that does not know the table."""
+    folder, paths = split_feed
+    staged = tmp_path / "arrivals"
+    staged.mkdir()
+    run = {"feed_path": str(staged), "state_root": str(tmp_path / "state"), "max_files_per_trigger": 1}
+    os.link(paths[-1], staged / paths[-1].name)  # the latest deliveries first, so earlier ones replace them
+    job(spark, odd, table=f"first_{name}", **run)
+    for p in paths[:-1]:
+        os.link(p, staged / p.name)
+    job(spark, odd, table=f"second_{name}", **run)
+    assert_matches(job(spark, odd, table=f"third_{name}", **run), reference_sql(name), odd)
+
+
+def test_half_written_base_sums_are_not_read(spark, odd, tmp_path):
+    (tmp_path / "state" / "base_sums-stopped").mkdir(parents=True)
+    out = fr.streaming_daily_rollup(spark, odd, state_root=str(tmp_path / "state"), table="rollup_after_stop")
+    assert_matches(out, reference_sql("streaming_daily_rollup"), odd)
