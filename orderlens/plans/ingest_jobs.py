@@ -35,28 +35,36 @@ def feed_validation(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return clean.unionByName(bad)
 
 
-def merge_feed_into(spark: SparkSession, order_lines_path: str, feed_df: DataFrame) -> DataFrame:
-    """Appends first feed deliveries whose line is not stored yet to the order-line table at
-    ``order_lines_path``; a rerun or retry appends nothing twice. Returns the rows it appended."""
-    stored = spark.read.parquet(order_lines_path)
-    fresh = feed.merge_candidates(stored, feed_df)
+def merged_order_lines(spark: SparkSession, lines: DataFrame, additions_path: str) -> DataFrame:
+    """The order lines with the rows that merges have stored at ``additions_path``."""
+    if not store.table_exists(spark, additions_path):
+        return lines
+    return lines.unionByName(store.read_stored(spark, additions_path, lines.schema))
+
+
+def merge_feed(spark: SparkSession, lines: DataFrame, additions_path: str, feed_df: DataFrame) -> DataFrame:
+    """Adds first feed deliveries to the order lines, except lines that are there already.
+
+    Only the new rows are written, to the table at ``additions_path``, which belongs to the
+    order lines; ``merged_order_lines`` reads both. A rerun or retry appends nothing twice.
+    Returns the rows it appended.
+    """
+    fresh = feed.merge_candidates(merged_order_lines(spark, lines, additions_path), feed_df)
     staged = new_work_dir(spark, "merge_stage")
     # Stage first: the appended set is fixed before the table it was computed from changes.
     fresh.write.parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = store.read_stored(spark, staged, fresh.schema)
     # Every stored file holds all columns of the table; the feed has no values for some of them.
     whole = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                          for f in stored.schema])
-    store.append_new(spark, whole, order_lines_path, LINE_KEY)
+                          for f in lines.schema])
+    store.append_new(spark, whole, additions_path, LINE_KEY, schema=lines.schema)
     return rows
 
 
-def feed_merge_into_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copies the order lines to a stored table, merges the feed into it, and returns the new rows."""
-    path = new_work_dir(spark, "order_lines")
-    lines = tables.order_lines(spark, base_dir)
-    store.create_table(lines, path)
-    return merge_feed_into(spark, path, tables.order_line_feed(spark, base_dir))
+def feed_merge_into_order_lines(spark: SparkSession, base_dir: str, additions_path: str | None = None) -> DataFrame:
+    """Merges the feed into the order lines and returns the new rows. Without a path, nothing was merged before."""
+    return merge_feed(spark, tables.order_lines(spark, base_dir), additions_path or new_work_dir(spark, "order_line_additions"),
+                      tables.order_line_feed(spark, base_dir))
 
 
 def feed_dedup_table(spark: SparkSession, base_dir: str) -> DataFrame:

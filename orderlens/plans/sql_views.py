@@ -1,9 +1,9 @@
 """The order reports as SQL text, run by Spark SQL over the order lines registered as a view.
 
 Teams that keep their reports as SQL can register the tables under their names and
-run these statements unchanged; Catalyst plans them exactly as the DataFrame
-versions (window group limits, broadcast of the top-k list, one shuffle for the
-rollup windows).
+run these statements unchanged. They follow the DataFrame versions: the days of a hot
+customer are windows of their own, and the rollup's grid is made from the product list
+instead of a cross join.
 """
 
 from __future__ import annotations
@@ -35,13 +35,32 @@ group by product_code
 having count(distinct customer_name) = 2
 """
 
+# Each customer's lines of a product are compared within a day; the last quantity of each day is carried to the next.
 QUANTITY_INCREASES = """
+with lines as (
+    select order_number, order_line_number, customer_name, product_code, order_date, quantity_ordered as qty, sales,
+        coalesce(to_date(order_date), date'9999-12-31') as day
+    from order_lines
+), compared as (
+    select *, lag(qty) over in_day as qty_before, row_number() over in_day = 1 as opens_day
+    from lines
+    window in_day as (partition by customer_name, product_code, day
+        order by order_date asc nulls last, order_number asc nulls last, order_line_number asc nulls last,
+                 qty asc nulls last, sales asc nulls last)
+), last_of_day as (
+    select customer_name, product_code, day,
+        max_by(qty, struct(order_date is null, order_date, order_number is null, order_number,
+            order_line_number is null, order_line_number, qty is null, qty, sales is null, sales)) as last_qty
+    from lines group by customer_name, product_code, day
+), carried as (
+    select customer_name, product_code, day,
+        lag(last_qty) over (partition by customer_name, product_code order by day) as qty_before
+    from last_of_day
+)
 select order_number, order_line_number, customer_name, product_code, order_date, qty, prev_qty from (
-    select *, quantity_ordered as qty,
-        lag(quantity_ordered) over (partition by customer_name, product_code
-            order by order_date asc nulls last, order_number asc nulls last, order_line_number asc nulls last,
-                     quantity_ordered asc nulls last, sales asc nulls last) as prev_qty
-    from order_lines)
+    select l.*, if(l.opens_day, c.qty_before, l.qty_before) as prev_qty
+    from compared l left join carried c
+        on l.customer_name <=> c.customer_name and l.product_code <=> c.product_code and l.day = c.day)
 where qty > prev_qty
 """
 
@@ -52,11 +71,39 @@ where to_date(order_date) in (select date_actual from calendar_days) and product
 group by to_date(order_date), product_code
 """
 
+# Sales, running total and trailing 45-day total of every product on every calendar day from the first order to the last.
+DAILY_ROLLUP = """
+with sums as (
+    select product_code, to_date(order_date) as date_actual, sum(sales) as total_sales
+    from order_lines where product_code is not null
+    group by product_code, to_date(order_date)
+), products as (
+    select product_code,
+        (select min(to_date(order_date)) from order_lines) as first_day,
+        (select max(to_date(order_date)) from order_lines) as last_day
+    from order_lines group by product_code
+), grid as (
+    select product_code, date_actual
+    from products lateral view explode(sequence(first_day, last_day)) days as date_actual
+    where date_actual in (select date_actual from calendar_days)
+), dense as (
+    select date_actual, product_code, cast(coalesce(total_sales, 0) as decimal(28, 2)) as total_sales
+    from grid left join sums using (product_code, date_actual)
+)
+select date_actual, product_code, total_sales,
+    cast(sum(total_sales) over (partition by product_code order by unix_date(date_actual)
+        rows between unbounded preceding and current row) as decimal(28, 2)) as sales_to_date,
+    cast(sum(total_sales) over (partition by product_code order by unix_date(date_actual)
+        range between 44 preceding and current row) as decimal(28, 2)) as sales_45d
+from dense
+"""
+
 REPORTS = {
     "first_product_per_month": FIRST_PRODUCT_PER_MONTH,
     "top_customer_common_products": TOP_CUSTOMER_COMMON_PRODUCTS,
     "quantity_increases": QUANTITY_INCREASES,
     "daily_sales_by_product": DAILY_SALES_BY_PRODUCT,
+    "daily_rollup": DAILY_ROLLUP,
 }
 
 

@@ -99,8 +99,8 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str) ->
     """Publish ``df`` as the new content of catalog table ``table`` in one step.
 
     The rows go to a fresh snapshot folder below ``root``; only after that write has
-    committed is the table repointed. Earlier snapshots are left for the caller's
-    retention policy. Returns the snapshot path.
+    committed is the table repointed. Earlier snapshots stay until the caller drops them
+    with ``drop_snapshot``. Returns the snapshot path.
     """
     snapshot = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(snapshot)
@@ -112,5 +112,11 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, root: str) ->
     return snapshot
 
 
+def drop_snapshot(spark: SparkSession, snapshot: str) -> None:
+    """Deletes a snapshot that ``replace_table`` wrote in this run and that no table points at any more."""
+    fs, hpath = _folder(spark, snapshot)
+    fs.delete(hpath, True)
+
+
 def max_value(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).first()["m"]

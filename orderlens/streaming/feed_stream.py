@@ -10,7 +10,8 @@ neither loses nor double counts a line.
 
 After every batch the job republishes its result tables from the state, each as a
 new snapshot swapped in with one catalog operation (``store.replace_table``), so
-readers always see a complete, current result. Late lines take their place by
+readers always see a complete, current result. The run keeps the last two snapshots it
+published and drops older ones of its own. Late lines take their place by
 order date when the result is recomputed.
 """
 
@@ -104,8 +105,13 @@ def run_feed_stream(
     source = feed_source(spark, feed_path, max_files_per_trigger)
     state = FirstDeliveryState(spark, state_root, source.schema)
 
+    published: dict[str, list[str]] = {table: [] for table in publish}
+
     def republish(table: str) -> None:
-        store.replace_table(spark, table, publish[table](state), f"{state.root}/published/{table}")
+        own = published[table]
+        own.append(store.replace_table(spark, table, publish[table](state), f"{state.root}/published/{table}"))
+        if len(own) > 2:  # readers may still be on the one before the last
+            store.drop_snapshot(spark, own.pop(0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.add_batch(batch, batch_id)

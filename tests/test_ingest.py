@@ -7,10 +7,10 @@ import re
 import pandas as pd
 import pytest
 
-from orderlens.operators import reference_sql
+from orderlens.operators import customers, profiling, reference_sql
 from orderlens.plans import ingest_jobs as ij
 from orderlens.session import new_work_dir
-from orderlens.sources import csv_extract, store, tables
+from orderlens.sources import csv_extract, tables
 from tests.oracle import assert_matches
 
 FEED = [
@@ -28,13 +28,36 @@ def test_feed_job_matches_sql_on_odd_tables(spark, odd, name, job):
 
 def test_merge_rerun_appends_nothing(spark, sf001):
     path = new_work_dir(spark, "merge_test")
-    store.create_table(tables.order_lines(spark, sf001), path)
-    feed = tables.order_line_feed(spark, sf001)
-    first = ij.merge_feed_into(spark, path, feed).count()
-    total = spark.read.parquet(path).count()
+    first = ij.feed_merge_into_order_lines(spark, sf001, path).count()
     assert first > 0
-    assert ij.merge_feed_into(spark, path, feed).count() == 0
-    assert spark.read.parquet(path).count() == total
+    assert ij.feed_merge_into_order_lines(spark, sf001, path).count() == 0
+    assert spark.read.parquet(path).count() == first
+
+
+def test_validation_stores_clean_and_quarantined_rows(spark, odd, tmp_path):
+    result = {r.delivery_id: r.reason for r in ij.feed_validation(spark, odd, str(tmp_path)).collect()}
+    clean, bad = (spark.read.parquet(str(tmp_path / part)) for part in ("clean", "quarantine"))
+    assert clean.columns == tables.order_line_feed(spark, odd).columns
+    assert clean.count() + bad.count() == tables.order_line_feed(spark, odd).count()
+    assert {r.delivery_id for r in clean.collect()} == {d for d, reason in result.items() if reason is None}
+    assert all(r.reason and r.reason == result[r.delivery_id] for r in bad.collect())
+
+
+def test_value_report_writes_every_output(spark, odd, tmp_path):
+    lifetime = ij.customer_value_report(spark, odd, str(tmp_path))
+    lines = spark.read.parquet(str(tmp_path / "typed")).drop("file_name", "line_no")
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == ij.order_csv_rejects(spark, odd).count() > 0
+    expected = {
+        "customer_lifetime": lifetime,
+        "column_quality_summary": profiling.column_quality_summary(lines),
+        "cvi_by_territory": customers.cvi_by(lines, "territory"),
+        "cvi_by_product_line": customers.cvi_by(lines, "product_line", label_missing=False, drop_missing=True),
+    }
+    for name, rows in expected.items():
+        written = spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / name))
+        assert written.columns == rows.columns
+        assert sorted(str(r[0]) for r in written.collect()) == sorted(str(r[0]) for r in rows.collect())
+        assert written.count() > 0
 
 
 # A brute-force reading of the extract lines with Python's csv module.

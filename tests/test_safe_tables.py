@@ -16,11 +16,11 @@ from orderlens.sources.files import write_csv
 def test_merged_table_keeps_all_columns_and_rows(spark, sf001):
     path = new_work_dir(spark, "merge_columns")
     lines = tables.order_lines(spark, sf001)
-    store.create_table(lines, path)
-    added = ingest_jobs.merge_feed_into(spark, path, tables.order_line_feed(spark, sf001)).count()
+    added = ingest_jobs.merge_feed(spark, lines, path, tables.order_line_feed(spark, sf001)).count()
     for file in {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}:
         assert spark.read.parquet(file).columns == lines.columns
-    assert spark.read.parquet(path).count() == lines.count() + added
+    merged = ingest_jobs.merged_order_lines(spark, lines, path)
+    assert merged.columns == lines.columns and merged.count() == lines.count() + added
 
 
 def test_csv_sink_keeps_spaces(spark, tmp_path):

@@ -71,6 +71,14 @@ def test_restart_without_the_result_table(spark, odd, split_feed, tmp_path, name
     assert_matches(job(spark, odd, table=f"third_{name}", **run), reference_sql(name), odd)
 
 
+def test_run_keeps_its_last_two_snapshots(spark, odd, tmp_path):
+    spark.read.parquet(os.path.join(odd, "order_line_feed.parquet")).repartition(4).write.parquet(str(tmp_path / "feed"))
+    out = fr.streaming_disrupted_orders(spark, odd, feed_path=str(tmp_path / "feed"), state_root=str(tmp_path / "state"),
+                                        table="disrupted_snapshots", max_files_per_trigger=1)
+    assert_matches(out, reference_sql("streaming_disrupted_orders"), odd)
+    assert len(os.listdir(tmp_path / "state" / "published" / "disrupted_snapshots")) == 2
+
+
 def test_half_written_base_sums_are_not_read(spark, odd, tmp_path):
     (tmp_path / "state" / "base_sums-stopped").mkdir(parents=True)
     out = fr.streaming_daily_rollup(spark, odd, state_root=str(tmp_path / "state"), table="rollup_after_stop")
