@@ -3,6 +3,7 @@
 Merging uses a segment tree over the adjacent pairs of a word: each leaf holds the rank of
 the pair that starts there, and the root the lowest one, leftmost first. A merge changes
 three leaves, each updated in logarithmic time, until no pair is left that can be merged.
+A node has many children, so the tree of an ordinary word is a single level.
 Each Python worker encodes a distinct word once and reuses its ids.
 """
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.bpe_vocabulary import CHUNK, BpeVocabulary
 from orderlens.llm.lookup import Lookup
 
-_NO_PAIR = 1 << 62
+_NO_RANK = 1 << 30
+_CHILDREN = 32
 
 
 def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
@@ -33,45 +35,46 @@ def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int])
     if n < 2:
         return symbols
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    size = 1 << (n - 1).bit_length()
-    tree = [_NO_PAIR] * (2 * size)  # a key is rank << 32 | position, so ties go to the left
-    for i in range(n - 1):
-        if (rank := ranks.get(symbols[i] << 32 | symbols[i + 1])) is not None:
-            tree[size + i] = rank << 32 | i
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def put(i: int, rank: int | None) -> None:
-        node = size + i
-        best = tree[node] = _NO_PAIR if rank is None else rank << 32 | i
-        while node > 1:
-            other = tree[node ^ 1]
-            if other < best:
-                best = other
-            node >>= 1
-            if tree[node] == best:
-                return
-            tree[node] = best
-
-    while (best := tree[1]) != _NO_PAIR:
+    rank_of = ranks.get
+    no_pair = _NO_RANK << 32
+    # A key is rank << 32 | position, so ties go to the left.
+    leaves = [rank_of(a << 32 | b, _NO_RANK) << 32 | i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
+    levels = [[*leaves, no_pair]]
+    while len(levels[-1]) > _CHILDREN:
+        below = levels[-1]
+        levels.append([min(below[i:i + _CHILDREN]) for i in range(0, len(below), _CHILDREN)])
+    leaves, root = levels[0], levels[-1]
+
+    while (best := min(root)) < no_pair:
         i = best & 0xFFFFFFFF
-        j = after[i]
+        j, h = after[i], before[i]
         symbols[i] = new = merged[best >> 32]
         symbols[j] = -1
         after[i] = k = after[j]
-        if tree[size + j] != _NO_PAIR:
-            put(j, None)
+        leaves[j] = no_pair
         if k < n:
             before[k] = i
-            put(i, ranks.get(new << 32 | symbols[k]))
+            leaves[i] = rank_of(new << 32 | symbols[k], _NO_RANK) << 32 | i
         else:
-            put(i, None)
-        if (h := before[i]) >= 0:
-            put(h, ranks.get(symbols[h] << 32 | new))
+            leaves[i] = no_pair
+        if h >= 0:
+            leaves[h] = rank_of(symbols[h] << 32 | new, _NO_RANK) << 32 | h
+        if root is not leaves:
+            for changed in (j, i, max(h, 0)):
+                _update(levels, changed)
     return [s for s in symbols if s >= 0]
 
 
+def _update(levels: list[list[int]], changed: int) -> None:
+    """Carries a changed leaf up the tree, as far as it alters a node."""
+    for below, above in zip(levels, levels[1:]):
+        changed //= _CHILDREN
+        lowest = min(below[changed * _CHILDREN:(changed + 1) * _CHILDREN])
+        if above[changed] == lowest:
+            return
+        above[changed] = lowest
+
+
 def decode(ids: list[int], strings: dict[int, str]) -> str:
     """The text of token ids, special ones included: token strings joined by one space.
 
