@@ -1,16 +1,19 @@
 """Linking embeddings that point the same way, through a graph built on overlapping shards.
 
 Vectors of a label are split around sampled centres until shards are small; each vector
-joins its two nearest shards. Every shard builds a pruned neighbour graph. The lists that a
-vector got in its shards are united, and each shard then searches the united graph from its
+joins its two nearest shards, and looks for links in every shard whose border is so near that
+a linked vector may lie beyond it. Every shard builds a pruned neighbour graph. The lists that
+a vector got in its shards are united, and each shard then searches the united graph from its
 medoid, widening the range as long as it finds more. Links are confirmed in double
 precision, and a sample of vectors compared with all others audits the recall; where it is
-too low, the search is repeated with longer lists.
+too low, the search is repeated with a wider reach across borders and longer lists, and at
+last with a reach that loses no link and without the graph.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -22,9 +25,12 @@ from orderlens.llm.components import connected_components
 from orderlens.llm.flat_graph import FlatGraph
 from orderlens.llm.stored import stored
 
-CENTRES = 16
+LEAST_CENTRES, MOST_CENTRES = 16, 256
 SHARD_ROWS = 2048
 AUDITED = 256
+# How far vectors look across borders, in standard deviations of a random link, and the beam of
+# the graph search. The last pair finds every link: no border is too far, and all are compared.
+SEARCHES = ((2.0, 48), (4.0, 192), (inf, None))
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -44,10 +50,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_id"
     rows = stored(rows.withColumn("key", F.when(usable, F.xxhash64("label", "v"))), "vectors")
     distinct = stored(rows.where("key is not null").groupBy("key", "label", "v").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id")), "distinct-vectors")
-    shards = stored(_shards(distinct), "shards")
     truth = _true_links(distinct, least)
-    for degree, beam in ((24, 48), (48, 96), (96, 192)):
-        found = stored(_search(shards, degree, beam, least), "found")
+    for reach, beam in SEARCHES:
+        found = stored(_search(stored(_shards(distinct, reach, least), "shards"), beam, least), "found")
         counts = found.groupBy("key").agg(F.sum("links").alias("links"))
         recall = _recall(counts, truth)
         if recall >= least_recall:
@@ -69,94 +74,120 @@ def _unit(vectors) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _nearest_centres():
-    """The numbers of the two centres nearest to each vector; a centre close to an earlier one is left out."""
-    @F.arrow_udf("array<int>")
-    def nearest(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for vectors, shards, centres in batches:
-            out = []
-            known = {}
-            for v, shard, c in zip(vectors, shards.to_pylist(), centres):
-                if shard not in known:
-                    units, apart = _unit(c.as_py()), []
-                    for i, u in enumerate(units):
-                        if all(u @ units[j] < 0.8 for j in apart):
-                            apart.append(i)
-                    known[shard] = units[apart]
-                out.append(np.argsort(-(known[shard] @ np.array(v.as_py())), kind="stable")[:2].tolist())
-            yield pa.array(out, pa.list_(pa.int32()))
-    return nearest
-
-
-def _shards(distinct: DataFrame) -> DataFrame:
-    """(shard, part, home, member, key, v, copies): every vector at home in one shard, and a guest in others.
-
-    Shards above SHARD_ROWS are split around up to CENTRES of their own vectors, again and
-    again. One that does not get smaller, since its vectors are all alike, is dealt into parts:
-    its vectors are members of one part each and look for links in all of them.
+def _joined_centres(centres, reach: float, least: float):
+    """The centres that each vector joins, and whether it is at home and a member there.
+
+    A vector at home in a shard is at home with its nearest centre and a member of the two
+    nearest; another member stays one with its nearest. Between centres equally near, the key
+    decides, so that even vectors of one direction are dealt out. All vectors also look for
+    links where the border to their nearest centre is within reach.
+    """
+    kind = pa.list_(pa.struct([("centre", pa.int32()), ("home", pa.bool_()), ("member", pa.bool_())]))
+
+    @F.arrow_udf("array<struct<centre: int, home: boolean, member: boolean>>")
+    def joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for shards, homes, members, keys, vectors in batches:
+            out = [None] * len(shards)
+            shards, homes, members, keys = (x.to_numpy(zero_copy_only=False) for x in (shards, homes, members, keys))
+            for shard in np.unique(shards):
+                rows, units = np.flatnonzero(shards == shard), centres.value[shard]
+                near = _unit(vectors.take(pa.array(rows)).to_numpy(zero_copy_only=False)) @ units.T
+                # A link leads at most this far, and in a random direction seldom beyond ``reach`` deviations.
+                far = np.sqrt(1 - max(least, 0) ** 2) * min(1, reach / max(units.shape[1] - 1, 1) ** 0.5)
+                tied = near >= near.max(1, keepdims=True) - 1e-9
+                first = _pick(tied, keys[rows])
+                at = np.arange(len(rows))
+                apart = np.sqrt(np.maximum(2 - 2 * units @ units.T, 0))[first]
+                looks = near[at, first][:, None] - near <= far * apart + 1e-9
+                rest = near.copy()
+                rest[at, first] = -np.inf
+                second = _pick(rest >= rest.max(1, keepdims=True) - 1e-9, keys[rows])
+                for i, row in enumerate(rows):
+                    own = {first[i]} | ({second[i]} if homes[row] else set()) if members[row] else set()
+                    out[row] = [{"centre": c, "home": bool(homes[row] and c == first[i]), "member": c in own}
+                                for c in own.union(np.flatnonzero(looks[i]))]
+            yield pa.array(out, kind)
+    return joined
+
+
+def _pick(tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Per row the number of one true column, chosen by the row's key."""
+    wanted = keys % tied.sum(1)
+    return (np.cumsum(tied, axis=1) > wanted[:, None]).argmax(1)
+
+
+def _shards(distinct: DataFrame, reach: float, least: float) -> DataFrame:
+    """(shard, home, member, key, v, copies): every vector at home in one shard, and looking for links in others.
+
+    Shards of more than SHARD_ROWS members are split around some of their own vectors, again
+    and again.
     """
-    waiting = distinct.select(F.xxhash64("label", F.size("v")).alias("shard"), F.lit(True).alias("home"), "key", "v", "copies")
-    ready = None
-    for turn in range(12):
+    waiting = distinct.select(F.xxhash64("label", F.size("v")).alias("shard"), F.lit(True).alias("home"),
+                              F.lit(True).alias("member"), "key", "v", "copies")
+    ready, turn = None, 0
+    while True:
         waiting = stored(waiting, "shard-split")
-        sizes = waiting.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+        sizes = waiting.groupBy("shard").agg(F.count_if("member").alias("rows"))
         large = stored(sizes.where(F.col("rows") > SHARD_ROWS), "large-shards")
         small = waiting.join(large, "shard", "left_anti")
         ready = small if ready is None else ready.unionByName(small)
-        waiting = waiting.join(large.select("shard"), "shard", "left_semi")
-        if turn == 11 or large.isEmpty():
-            break
+        if large.isEmpty():
+            return ready
+        waiting = waiting.join(large, "shard")
         mixed = F.xxhash64("key", F.lit(turn))
-        centres = (waiting.groupBy("shard", F.pmod(mixed, F.lit(CENTRES)).alias("slot")).agg(F.min_by("v", mixed).alias("centre"))
-                   .groupBy("shard").agg(F.collect_list("centre").alias("centres")))
-        near = waiting.join(centres, "shard").withColumn("near", _nearest_centres()("v", "shard", "centres")).drop("centres")
-        joined = F.when(F.col("home"), F.col("near")).otherwise(F.slice("near", 1, 1))
-        waiting = near.select("shard", "home", "key", "v", "copies", F.posexplode(joined).alias("rank", "centre")).select(
-            F.xxhash64("shard", "centre").alias("shard"), (F.col("home") & (F.col("rank") == 0)).alias("home"), "key", "v", "copies")
-    parts = F.ceil(F.col("rows") / SHARD_ROWS).cast("int")
-    alike = (waiting.join(large, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .withColumn("member", F.pmod("key", parts) == F.col("part")).drop("rows"))
-    return ready.withColumns({"part": F.lit(0), "member": F.lit(True)}).unionByName(alike)
-
-
-def _search(shards: DataFrame, degree: int, beam: int, least: float) -> DataFrame:
-    """(key, root, links) per vector and shard: how many rows it links with there, and one linked vector."""
+        slots = F.least(F.greatest(F.ceil(F.col("rows") * 4 / SHARD_ROWS), F.lit(LEAST_CENTRES)), F.lit(MOST_CENTRES))
+        picked = waiting.where("member").groupBy("shard", F.pmod(mixed, slots).alias("slot")).agg(F.min_by("v", mixed).alias("v"))
+        centres = {shard: _unit(own.v) for shard, own in picked.toPandas().groupby("shard")}
+        joined = _joined_centres(distinct.sparkSession.sparkContext.broadcast(centres), reach, least)
+        waiting = waiting.select("shard", "key", "v", "copies", F.explode(joined("shard", "home", "member", "key", "v")).alias("to")).select(
+            F.xxhash64("shard", "to.centre").alias("shard"), "to.home", "to.member", "key", "v", "copies")
+        turn += 1
+
+
+def _search(shards: DataFrame, beam: int | None, least: float) -> DataFrame:
+    """(key, root, links) per vector and shard: how many rows it links with there, and one linked vector.
+
+    Without a ``beam``, all vectors of a shard are compared.
+    """
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard[shard.member]
-        graph = FlatGraph(_unit(shard.v), beam, degree).build()
+        graph = FlatGraph(_unit(shard.v), beam, beam // 2).build()
         keys = shard.key.to_numpy()
         return pd.DataFrame({"key": keys, "near": [keys[ids[ids >= 0]] for ids in graph.lists]})
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        members = shard[shard.member].reset_index(drop=True)
-        place = pd.Series(members.index, members.key)
-        lists = members.near.map(lambda near: place.reindex([] if near is None else near).dropna().astype(int).to_numpy())
-        graph = FlatGraph(_unit(members.v), beam, given=list(lists))
-        keys, queries = members.key.to_numpy(), _unit(shard.v)
+        own, units = shard.key.to_numpy(), _unit(shard.v)
+        at_member = np.flatnonzero(shard.member)
+        members = shard.iloc[at_member]
         counted = (members.copies * members.home).to_numpy()
-        own, links, roots = shard.key.to_numpy(), np.zeros(len(shard), np.int64), shard.key.to_numpy().copy()
-        pairs = []
-        for at in range(0, len(queries), 512):
-            rows, ids = graph.within(queries[at:at + 512], least)
-            rows, ids = (x[own[rows + at] != keys[ids]] for x in (rows + at, ids))
+        if beam:
+            place = pd.Series(range(len(members)), members.key)
+            lists = members.near.map(lambda near: place.reindex([] if near is None else near).dropna().astype(int).to_numpy())
+            graph = FlatGraph(units[at_member], beam, given=list(lists))
+        links, roots, pairs = np.zeros(len(own), np.int64), own.copy(), [(np.empty(0, int),) * 2]
+        for at in range(0, len(own) if len(members) else 0, 512):
+            queries = units[at:at + 512]
+            rows, ids = graph.within(queries, least) if beam else np.nonzero(queries @ units[at_member].T >= least)
+            other = rows + at != at_member[ids]
+            rows, ids = rows[other] + at, ids[other]
             np.add.at(links, rows, counted[ids])
-            pairs.append((rows, ids))
-        rows, ids = (np.concatenate(x) for x in zip(*pairs))
-        at_query = pd.Series(range(len(own)), own).reindex(keys).to_numpy()[ids]
+            pairs.append((rows, at_member[ids]))
+        rows, others = (np.concatenate(x) for x in zip(*pairs))
         while True:  # the smallest key that links reach within the shard
             before = roots.copy()
-            np.minimum.at(roots, rows, before[at_query])
-            np.minimum.at(roots, at_query, before[rows])
+            np.minimum.at(roots, rows, before[others])
+            np.minimum.at(roots, others, before[rows])
             if (roots == before).all():
                 return pd.DataFrame({"key": own, "root": roots, "links": links})
 
-    lists = shards.groupBy("shard", "part").applyInPandas(build, "key bigint, near array<bigint>")
+    found = "key bigint, root bigint, links bigint"
+    if not beam:
+        return shards.groupBy("shard").applyInPandas(search, found)
+    lists = shards.where("member").groupBy("shard").applyInPandas(build, "key bigint, near array<bigint>")
     # Lists are united both ways: pruning can leave a vector in no list but its own.
     edges = stored(lists.select("key", F.explode("near").alias("other")), "neighbour-lists")
     united = (edges.unionByName(edges.select(F.col("other").alias("key"), F.col("key").alias("other")))
               .groupBy("key").agg(F.collect_set("other").alias("near")))
-    return (shards.join(united, "key", "left").groupBy("shard", "part")
-            .applyInPandas(search, "key bigint, root bigint, links bigint"))
+    return shards.join(united, "key", "left").groupBy("shard").applyInPandas(search, found)
 
 
 def _true_links(distinct: DataFrame, least: float) -> DataFrame:

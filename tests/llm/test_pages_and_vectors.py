@@ -87,3 +87,13 @@ def test_vector_links_equal_all_pairs(spark, copies):
     assert len(got) == len(rows) and all(got[i].n_links == 0 and got[i].kept for i in [*range(1000, 1005), 2000])
     assert [got[i].n_links for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
     assert all(got[i].component_id <= np.flatnonzero(linked[i]).min() for i in range(len(vectors)))
+
+
+def test_links_are_found_across_the_shards_of_a_large_label(spark):
+    rng = np.random.default_rng(2)
+    first, turn = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 10_000, 64)))
+    turn -= (turn * first).sum(1, keepdims=True) * first
+    second = 0.985 * first + (1 - 0.985 ** 2) ** 0.5 * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    rows = [(i, v, 0) for i, v in enumerate(np.concatenate([first, second]).tolist())]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).agg(F.sum("n_links"), F.min("audited_recall")).first()
+    assert 0.98 * 20_000 < got[0] <= 20_000 and got[1] >= 0.95
