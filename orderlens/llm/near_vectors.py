@@ -27,6 +27,7 @@ from orderlens.llm.stored import stored
 
 LEAST_CENTRES, MOST_CENTRES = 16, 256
 SHARD_ROWS = 2048
+QUERY_ROWS = 4096
 AUDITED = 256
 # How far vectors look across borders, in standard deviations of a random link, and the beam of
 # the graph search. The last pair finds every link: no border is too far, and all are compared.
@@ -147,7 +148,8 @@ def _shards(distinct: DataFrame, reach: float, least: float) -> DataFrame:
 def _search(shards: DataFrame, beam: int | None, least: float) -> DataFrame:
     """(key, root, links) per vector and shard: how many rows it links with there, and one linked vector.
 
-    Without a ``beam``, all vectors of a shard are compared.
+    Without a ``beam``, all vectors of a shard are compared. The vectors that look for links in a
+    shard meet its members in blocks of about QUERY_ROWS, so no task grows with their number.
     """
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         graph = FlatGraph(_unit(shard.v), beam, beam // 2).build()
@@ -164,11 +166,13 @@ def _search(shards: DataFrame, beam: int | None, least: float) -> DataFrame:
             lists = members.near.map(lambda near: place.reindex([] if near is None else near).dropna().astype(int).to_numpy())
             graph = FlatGraph(units[at_member], beam, given=list(lists))
         links, roots, pairs = np.zeros(len(own), np.int64), own.copy(), [(np.empty(0, int),) * 2]
-        for at in range(0, len(own) if len(members) else 0, 512):
-            queries = units[at:at + 512]
+        asking = np.flatnonzero(shard.asks)
+        for at in range(0, len(asking) if len(members) else 0, 512):
+            queries = units[asking[at:at + 512]]
             rows, ids = graph.within(queries, least) if beam else np.nonzero(queries @ units[at_member].T >= least)
-            other = rows + at != at_member[ids]
-            rows, ids = rows[other] + at, ids[other]
+            rows = asking[rows + at]
+            other = rows != at_member[ids]
+            rows, ids = rows[other], ids[other]
             np.add.at(links, rows, counted[ids])
             pairs.append((rows, at_member[ids]))
         rows, others = (np.concatenate(x) for x in zip(*pairs))
@@ -181,13 +185,23 @@ def _search(shards: DataFrame, beam: int | None, least: float) -> DataFrame:
 
     found = "key bigint, root bigint, links bigint"
     if not beam:
-        return shards.groupBy("shard").applyInPandas(search, found)
+        return _query_blocks(shards).groupBy("shard", "block").applyInPandas(search, found)
     lists = shards.where("member").groupBy("shard").applyInPandas(build, "key bigint, near array<bigint>")
     # Lists are united both ways: pruning can leave a vector in no list but its own.
     edges = stored(lists.select("key", F.explode("near").alias("other")), "neighbour-lists")
     united = (edges.unionByName(edges.select(F.col("other").alias("key"), F.col("key").alias("other")))
               .groupBy("key").agg(F.collect_set("other").alias("near")))
-    return shards.join(united, "key", "left").groupBy("shard").applyInPandas(search, found)
+    return (_query_blocks(shards.join(united, "key", "left")).groupBy("shard", "block")
+            .applyInPandas(search, found))
+
+
+def _query_blocks(shards: DataFrame) -> DataFrame:
+    """``shards`` with a ``block``: a shard's members are in all of its blocks, and every vector asks in one."""
+    blocks = shards.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("key"), "blocks").cast("int")
+    held = F.when(F.col("member"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return (shards.join(blocks, "shard").withColumn("block", F.explode(held))
+            .withColumn("asks", own == F.col("block")).drop("blocks"))
 
 
 def _true_links(distinct: DataFrame, least: float) -> DataFrame:

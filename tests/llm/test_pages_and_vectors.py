@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.jobs import URL_RULES
 from orderlens.llm.main_text import extract_main_text
-from orderlens.llm.near_vectors import link_vectors
+from orderlens.llm.near_vectors import QUERY_ROWS, SHARD_ROWS, _query_blocks, _shards, link_vectors
 from orderlens.llm.shard_tree import balanced_tree, grown, number_within, place
 from orderlens.llm.url_rules import judge_urls
 from orderlens.llm.warc import derive_records, write_records
@@ -97,3 +97,14 @@ def test_links_are_found_across_the_shards_of_a_large_label(spark):
     rows = [(i, v, 0) for i, v in enumerate(np.concatenate([first, second]).tolist())]
     got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).agg(F.sum("n_links"), F.min("audited_recall")).first()
     assert 0.98 * 20_000 < got[0] <= 20_000 and got[1] >= 0.95
+
+
+def test_alike_vectors_meet_in_bounded_blocks(spark):
+    rng = np.random.default_rng(3)
+    alike = np.eye(16)[0] + rng.normal(scale=0.05, size=(9000, 16))
+    rows = [(i, 0, v, 1) for i, v in enumerate([*alike.tolist(), *np.outer(range(1, 3001), alike[0]).tolist()])]
+    shards = _shards(spark.createDataFrame(rows, "key long, label int, v array<double>, copies long"), 2.0, 0.98)
+    blocks = _query_blocks(shards).groupBy("shard", "block").agg(
+        F.count_if("member").alias("members"), F.count_if("asks").alias("asking")).agg(F.max("members"), F.max("asking")).first()
+    assert blocks[0] <= SHARD_ROWS and blocks[1] < 1.2 * QUERY_ROWS
+    assert shards.where("home").count() == shards.where("home").select("key").distinct().count() == len(rows)
