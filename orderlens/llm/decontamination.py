@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders, and what
 stood there is kept as the values of slots. Windows of template words meet in a hash join.
-A window counts only if its slots agree with the rest: a value of the question must stand
-for one value of the document throughout.
+A window counts only if its slots agree with the rest of its passage: a value of the question
+must stand for one value of the document throughout. Similar phrases elsewhere have no say.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.hashing import window_hashes, word_hash
@@ -22,6 +22,9 @@ from orderlens.llm.lookup import Lookup
 from orderlens.llm.stored import stored
 
 WINDOW = 5
+# By how many words the windows of one passage may be shifted against the question, as when names
+# get longer or words are added. The whole document counts as a passage too.
+SLACKS = (1, 8, 64)
 # Bits of the filter that spares the join most windows of documents. Its size is fixed.
 FILTER_BITS = 24
 # Units of measurement and money, singular; a final s is ignored.
@@ -118,26 +121,40 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def _passages(shift: Column) -> Column:
+    """The passages of a window that stands ``shift`` words later than in the question.
+
+    Passages of one slack overlap by half, so that none is cut at every border.
+    """
+    starts = [(slack, F.floor((shift + half) / slack) * slack - half) for slack in SLACKS for half in sorted({0, slack // 2})]
+    return F.array(*[F.struct(F.lit(slack).alias("slack"), start.cast("long").alias("start"))
+                     for slack, start in [(0, F.lit(0)), *starts]])
+
+
 def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", question: str = "text", least_share: float = 0.8) -> DataFrame:
     """One row per document and benchmark question in it: doc_id, item_id, share, changed_slots.
 
     ``share`` is the part of the question's different template windows (five words each) that
-    the document holds with consistent slots, at least ``least_share``; ``changed_slots``
-    counts the slot values that differ from the question's. Questions under five words
+    the document's best passage holds with consistent slots, at least ``least_share``;
+    ``changed_slots`` counts the slot values there that differ from the question's. Questions under five words
     identify nothing and are never found, as are null texts. Equal questions are each reported.
     """
     windows = stored(
         questions.select(F.col(item_id).alias("item_id"), F.explode(_windows(None)(F.col(question))).alias("w"))
-        .select("item_id", "w.hash", F.col("w.slots").alias("asked")).dropDuplicates(["item_id", "hash"]), "questions")
+        .select("item_id", "w.hash", F.col("w.place").alias("asked_at"), F.col("w.slots").alias("asked")).dropDuplicates(["item_id", "hash"]), "questions")
     sizes = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("all_windows"))
     hits = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.explode(_windows(_filter(windows))(F.col(text))).alias("w"))
-        .select("doc_id", "w.hash", "w.slots").join(windows, "hash"), "template-hits")
+        .select("doc_id", "w.hash", "w.place", "w.slots").join(windows, "hash"), "template-hits")
     pair = ["doc_id", "item_id"]
     enough = (hits.groupBy(*pair).agg(F.count_distinct("hash").alias("found")).join(sizes, "item_id")
               .where(F.col("found") >= F.col("all_windows") * least_share).select(*pair, "all_windows"))
-    hits = stored(hits.join(enough, pair), "template-matches")
+    hits = stored(hits.join(enough, pair), "template-matches").withColumn(
+        "passage", F.explode(_passages(F.col("place") - F.col("asked_at"))))
+    pair.append("passage")
+    held = hits.groupBy(*pair).agg(F.count_distinct("hash").alias("held"), F.first("all_windows").alias("all_windows"))
+    hits = stored(hits.join(held.where(F.col("held") >= F.col("all_windows") * least_share).select(*pair), pair), "passages")
     slots = hits.select(*pair, "hash", F.posexplode(F.arrays_zip("asked", "slots")).alias("slot", "s")).select(
         *pair, "hash", "slot", F.col("s.asked").alias("asked"), F.col("s.slots").alias("stands"))
     values = (slots.groupBy(*pair, "asked", "stands").count()
@@ -150,5 +167,6 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
                   .join(fitting, [*pair, "hash"], "left").where(F.coalesce("fitting", F.lit(0)) >= F.col("n_slots")))
     return (consistent.groupBy(*pair, "all_windows").agg(F.count(F.lit(1)).alias("found"))
             .withColumn("share", F.col("found") / F.col("all_windows")).where(F.col("share") >= least_share)
-            .join(changed, pair, "left")
-            .select(*pair, "share", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots")))
+            .join(changed, pair, "left").withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0)))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed_slots")).alias("same"))).alias("best"))
+            .select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots")))

@@ -93,6 +93,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs, questions.limit(0)).count() == 0
 
 
+def test_similar_lines_elsewhere_do_not_hide_a_question(spark):
+    # An invented question, copied word for word into a document with similar lines.
+    ask = ("A train leaves Paris at 5 pm and drives 80 km each hour, so when does it reach the old town "
+           "of Lyon if it stops for 20 minutes?")
+    lines = "The bus leaves Geneva at 7 pm and drives 60 km each hour. " * 5
+    docs = spark.createDataFrame([(1, f"{lines}{ask}"), (2, f"{ask} {lines}"), (3, lines)], "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame([(1, ask)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.share, r.changed_slots) for r in got} == {1: (1.0, 0), 2: (1.0, 0)}
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     # Invented documents: one language each, a near copy, a benchmark question, and one without letters.
     english = " ".join(f"the house number{i % 7} of street{i} is near and" for i in range(40))
