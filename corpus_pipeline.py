@@ -18,6 +18,9 @@ from orderlens.llm.language import UNKNOWN, fit_languages, predict_language
 from orderlens.llm.stored import stored
 from orderlens.sources.tables import read_table
 
+# A text of which nothing is known scores 1 / languages; up to this multiple, the score says nothing.
+BY_CHANCE = 1.001
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without those whose doc_id is in ``dropped``; documents without an id stay."""
@@ -25,8 +28,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised, such as those without letters."""
-    return predict_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drops documents without letters, and those that resemble no known language more than the others.
+
+    If the documents name no language to learn, all with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    recognised = F.lit(len(model.languages) == 1) | (F.col("score") * len(model.languages) > BY_CHANCE)
+    return predict_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & recognised).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         .select("lang", "count", F.explode(F.array(*[
             F.when(F.length("marked") - F.col("start") + 1 >= n, F.col("marked").substr(F.col("start"), F.lit(n)))
             for n in range(1, LONGEST_GRAM + 1)])).alias("entry"))
-        .where("entry is not null").groupBy("lang", "entry").agg(F.sum("count").alias("count")))
+        .where("entry is not null and entry not in ('<', '>')").groupBy("lang", "entry").agg(F.sum("count").alias("count")))
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
 
     def most_frequent(counts: DataFrame) -> list:

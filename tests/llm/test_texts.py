@@ -103,6 +103,15 @@ def test_similar_lines_elsewhere_do_not_hide_a_question(spark):
     assert {r.doc_id: (r.share, r.changed_slots) for r in got} == {1: (1.0, 0), 2: (1.0, 0)}
 
 
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    # Invented texts; the last one is in a script that no labelled text has.
+    texts = [("the dog and the cat", "en"), ("der Hund und die Katze", "de"), ("123 !?", None), (None, None), ("日本語", None)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = [{r.text for r in corpus_pipeline.keep_known_languages(spark, d, "").collect()} for d in (unlabelled, docs)]
+    assert kept == [{texts[0][0], texts[1][0], texts[4][0]}, {texts[0][0], texts[1][0]}]
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     # Invented documents: one language each, a near copy, a benchmark question, and one without letters.
     english = " ".join(f"the house number{i % 7} of street{i} is near and" for i in range(40))
