@@ -25,19 +25,21 @@ from orderlens.llm.html_blocks import blocks
 from orderlens.llm.stored import stored
 from orderlens.llm.url_rules import host_and_path
 
-# Elements that never hold main text, by tag or by a word of their class, id or role names.
+# Elements that never hold main text, by tag or by a class, id or role name.
 ASIDE_TAGS = frozenset("head nav header footer aside form menu dialog button".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header "
     "menu masthead modal nav navbar navigation newsletter notice popup promo related share sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Elements that hold the article itself, whatever they are named.
+WHOLES = frozenset("html body main article".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 
 
 @lru_cache(100_000)
 def _is_aside(element: str) -> bool:
-    tag, *names = re.split(r"[.\-_]", element)
-    return tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
+    tag, *names = element.split(".")
+    return tag in ASIDE_TAGS or tag not in WHOLES and not ASIDE_NAMES.isdisjoint(names)
 
 
 def page_tokens(page: str) -> list[dict]:

@@ -59,6 +59,17 @@ def test_main_text_without_the_template(spark):
     assert (got[20], got[21], got[22]) == ("alone", "", "")
 
 
+def _texts(spark, pages):
+    rows = [(i, f"http://a.com/{i}", page) for i, page in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_names_of_the_whole_page_hide_no_text(spark):
+    page = "<body class='no-sidebar header'><article class='post related'><p class=ad-hoc>Text<div class='x ad'>Buy!</div></article>"
+    assert _texts(spark, [page]) == ["Text"]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = balanced_tree(24)
     rows = spark.range(20_000).select("id", place("id", tree).alias("shard"), place("id", grown(tree)).alias("later"))
