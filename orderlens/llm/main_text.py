@@ -1,18 +1,12 @@
-"""Extracting the main text of web pages by deducing the template that a host's pages share.
-
-Elements and fixed texts that occur equally often on every page of a host belong to its
-template. Spark finds them by their occurrence vectors: the vector over all pages is folded
-into one number by an aggregate, so tokens with equal numbers form an equivalence class,
-and neither the vectors nor the pages of a host meet in one task. The class that occurs
-once per page is the frame of the template; the other classes nest inside its elements.
-What the template leaves open are its slots, and the frame element that holds most of the
-text in slots is the main region of the host's pages.
+"""Extracting the main text of web pages by finding the texts that a host's pages share.
+
+Texts that stand at the same place on the pages of a host belong to its template. Spark counts
+them by host, place and text, so the pages of a host never meet in one task. What is left
+outside menus, headers, adverts and the like is the main text, wherever on the page it stands.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -33,7 +27,6 @@ ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 # Elements that hold the article itself, whatever they are named.
 WHOLES = frozenset("html body main article".split())
-CONTAINERS = frozenset("html body main article section div td center".split())
 
 
 @lru_cache(100_000)
@@ -42,112 +35,56 @@ def _is_aside(element: str) -> bool:
     return tag in ASIDE_TAGS or tag not in WHOLES and not ASIDE_NAMES.isdisjoint(names)
 
 
-def page_tokens(page: str) -> list[dict]:
-    """The elements of a page by path, and its texts by path and key, with counts and characters."""
-    times, chars = Counter(), Counter()
-    for path, text in blocks(page):
-        if any(map(_is_aside, path)):
-            continue
-        element = "/".join(path)
-        if text is None:
-            times[element, None] += 1
-        else:
-            key = _text_key(text)
-            times[element, key] += 1
-            chars[element, key] += len(text)
-            chars[element, None] += len(text)
-    return [{"element": e, "fixed": key, "times": n, "chars": chars[e, key]} for (e, key), n in times.items()]
-
-
-def _tokens():
-    @F.arrow_udf("array<struct<element: string, fixed: bigint, times: int, chars: bigint>>")
-    def tokens(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("element", pa.string()), ("fixed", pa.int64()), ("times", pa.int32()), ("chars", pa.int64())]))
-        for batch in pages:
-            yield pa.array([page_tokens(page.as_py() or "") for page in batch], kind)
-    return tokens
+def page_texts(page: str) -> list[tuple[int, str]]:
+    """The texts of a page outside asides, in page order, each with a key of its place and wording."""
+    return [(_text_key(path, text), text) for path, text in blocks(page)
+            if text is not None and not any(map(_is_aside, path))]
+
 
+def _text_key(path: tuple[str, ...], text: str) -> int:
+    named = "\0".join((*path, text)).encode("utf-8", "replace")
+    return int.from_bytes(blake2b(named, digest_size=8).digest(), "big", signed=True)
 
-def _text_key(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+def _keys():
+    @F.arrow_udf("array<bigint>")
+    def keys(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in pages:
+            yield pa.array([list({key for key, _ in page_texts(page.as_py() or "")}) for page in batch], pa.list_(pa.int64()))
+    return keys
 
 
-def deduce_templates(pages: DataFrame, host: str, html: str, least_pages: int = 10) -> DataFrame:
-    """One row per host: ``region``, the path of its main region, and ``fixed``, keys of template texts in it.
+def shared_texts(pages: DataFrame, host: str, html: str, least_pages: int = 10) -> DataFrame:
+    """One row per host with template texts: ``fixed``, their keys.
 
     Texts count as template only where the host has ``least_pages`` different pages or more and
-    they stand on each of them once; a host of copies has no such texts.
+    they stand on each of them. Equal pages count once.
     """
-    per_page = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("page"), _tokens()(html).alias("tokens"))
-    tokens = per_page.select("host", "page", F.explode("tokens").alias("t")).select("host", "page", "t.*")
-    # The occurrence vector (times on each page), folded into one number that partial sums can build.
-    vector = F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 31)))
-    counted = tokens.groupBy("host", "element", "fixed").agg(
-        vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"))
-    counted = stored(counted, "page-tokens")
-    sizes = pages.groupBy(F.col(host).alias("host")).agg(
-        F.count(html).alias("all_pages"), F.approx_count_distinct(F.xxhash64(html)).alias("different_pages"))
-    frequent = counted.join(sizes, "host").where(
-        F.when(F.col("fixed").isNull(), F.col("pages") * 2 > F.col("all_pages"))
-        .otherwise((F.col("pages") == F.col("all_pages")) & (F.col("different_pages") >= least_pages)))
-    classes = frequent.groupBy("host", "vector", "pages", "times", "all_pages").agg(
-        F.collect_list(F.struct("element", "fixed", "chars")).alias("members"))
-    return (classes.groupBy("host")
-            .agg(F.collect_list(F.struct("pages", "times", "all_pages", "members")).alias("classes"))
-            .select("host", F.udf(nest_classes, "struct<region: string, fixed: array<bigint>>", useArrow=False)("classes").alias("template")).select("host", "template.*"))
-
-
-def nest_classes(classes) -> tuple[str, list[int]]:
-    """Nests the classes of one host into its frame and finds the main region in it."""
-    frame, nested, fixed = {}, [], []
-    for c in classes:
-        once = c["pages"] == c["times"] == c["all_pages"]
-        for m in c["members"]:
-            if m["fixed"] is not None:
-                fixed += [m["fixed"]] * once
-            elif once:
-                frame[m["element"]] = m["chars"]
-            else:
-                nested.append((m["element"], m["chars"]))
-    inside = defaultdict(int)  # characters in the slots below each frame element
-    for element, chars in [*frame.items(), *nested]:
-        steps = element.split("/")
-        for i in range(1, len(steps) + 1):
-            if (above := "/".join(steps[:i])) in frame:
-                inside[above] += chars
-    region = ""
-    while below := [e for e in frame if e.startswith(f"{region}/" if region else "") and e != region
-                    and e.rpartition("/")[0] == region and re.split(r"\.", e.rpartition("/")[2])[0] in CONTAINERS
-                    and 2 * inside[e] > (inside[region] if region else 0)]:
-        region = max(below, key=lambda e: (inside[e], e))
-    return region, fixed
+    named = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html"))
+    sizes = named.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    counted = (named.select("host", "page", F.explode(_keys()("html")).alias("key")).distinct()
+               .groupBy("host", "key").agg(F.count(F.lit(1)).alias("pages")))
+    return (counted.join(sizes.where(F.col("all_pages") >= least_pages), "host").where(F.col("pages") == F.col("all_pages"))
+            .groupBy("host").agg(F.collect_list("key").alias("fixed")))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in column ``into``; empty if there is none.
 
-    Blocks of the main region follow each other in page order, two line feeds apart, without
-    menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments. A page
-    without its host's main region gives all its text outside such elements. A null page is
-    empty. Pages without a host share one template. A column named ``into`` is replaced.
+    Blocks of text follow each other in page order, two line feeds apart, without the host's
+    template texts, menus, headers, footers, sidebars, notices, adverts, forms, scripts and
+    comments. A null page is empty. Pages without a host share one template. A column named ``into`` is replaced.
     """
     hosted = pages.withColumn("host_", host_and_path(url)[0])
-    templates = stored(deduce_templates(hosted, "host_", html), "templates").withColumnRenamed("host", "host_")
+    templates = stored(shared_texts(hosted, "host_", html), "templates").withColumnRenamed("host", "host_")
 
     @F.arrow_udf("string")
-    def extracted(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def extracted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([_main_text(p.as_py() or "", r.as_py() or "", set(f.as_py() or ()))
-                            for p, r, f in zip(*batch)], pa.string())
+            yield pa.array([_main_text(p.as_py() or "", set(f.as_py() or ())) for p, f in zip(*batch)], pa.string())
 
-    return (hosted.join(templates, "host_", "left").withColumn(into, extracted(html, "region", "fixed"))
-            .drop("host_", "region", "fixed"))
+    return hosted.join(templates, "host_", "left").withColumn(into, extracted(html, "fixed")).drop("host_", "fixed")
 
 
-def _main_text(page: str, region: str, fixed: set[int]) -> str:
-    steps = tuple(region.split("/")) if region else ()
-    texts = [(path[:len(steps)] == steps, text) for path, text in blocks(page)
-             if text is not None and not any(map(_is_aside, path))]
-    in_region = any(inside for inside, _ in texts)
-    return "\n\n".join(text for inside, text in texts
-                       if (inside or not in_region) and not (fixed and _text_key(text) in fixed))
+def _main_text(page: str, fixed: set[int]) -> str:
+    return "\n\n".join(text for key, text in page_texts(page) if key not in fixed)

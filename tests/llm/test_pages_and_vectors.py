@@ -70,6 +70,11 @@ def test_names_of_the_whole_page_hide_no_text(spark):
     assert _texts(spark, [page]) == ["Text"]
 
 
+def test_heading_and_lead_beside_a_long_body_stay(spark):
+    page = "<article><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body><p>" + "Long text. " * 50 + "{0}</div></article>"
+    assert all(t.startswith(f"Title {i}\n\nLead {i}\n\nLong") for i, t in enumerate(_texts(spark, map(page.format, range(12)))))
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = balanced_tree(24)
     rows = spark.range(20_000).select("id", place("id", tree).alias("shard"), place("id", grown(tree)).alias("later"))
