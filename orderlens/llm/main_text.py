@@ -27,6 +27,8 @@ ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 # Elements that hold the article itself, whatever they are named.
 WHOLES = frozenset("html body main article".split())
+# The share of a host's different pages that a template text stands on; a few pages may lack it.
+SUPPORT = 0.9
 
 
 @lru_cache(100_000)
@@ -58,13 +60,15 @@ def shared_texts(pages: DataFrame, host: str, html: str, least_pages: int = 10)
     """One row per host with template texts: ``fixed``, their keys.
 
     Texts count as template only where the host has ``least_pages`` different pages or more and
-    they stand on each of them. Equal pages count once.
+    they stand on SUPPORT of them. Equal pages count once, and empty ones do not count.
     """
     named = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html"))
-    sizes = named.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    sizes = named.where(F.col("html").rlike(r"\S")).select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     counted = (named.select("host", "page", F.explode(_keys()("html")).alias("key")).distinct()
                .groupBy("host", "key").agg(F.count(F.lit(1)).alias("pages")))
-    return (counted.join(sizes.where(F.col("all_pages") >= least_pages), "host").where(F.col("pages") == F.col("all_pages"))
+    # Few texts stand on that many pages, so the join is spared the rest.
+    common = counted.where(F.col("pages") >= least_pages * SUPPORT)
+    return (common.join(sizes.where(F.col("all_pages") >= least_pages), "host").where(F.col("pages") >= F.col("all_pages") * SUPPORT)
             .groupBy("host").agg(F.collect_list("key").alias("fixed")))
 
 

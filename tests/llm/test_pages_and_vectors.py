@@ -75,6 +75,12 @@ def test_heading_and_lead_beside_a_long_body_stay(spark):
     assert all(t.startswith(f"Title {i}\n\nLead {i}\n\nLong") for i, t in enumerate(_texts(spark, map(page.format, range(12)))))
 
 
+def test_template_survives_pages_that_lack_it(spark):
+    pages = [f"<div class=top>Our shop</div><p>Text {i}</p><div>Call us</div>" for i in range(20)]
+    pages += ["", "", "", "<p>Text 23</p><div>Call us</div>"]
+    assert _texts(spark, pages) == [*[f"Text {i}" for i in range(20)], "", "", "", "Text 23"]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = balanced_tree(24)
     rows = spark.range(20_000).select("id", place("id", tree).alias("shard"), place("id", grown(tree)).alias("later"))
