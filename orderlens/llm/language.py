@@ -16,7 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.lookup import Lookup
@@ -49,15 +49,18 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   sample_rows: int = 20_000, entries: int = 50_000) -> LanguageModel:
-    """Counts words and n-grams per language on about ``sample_rows`` random labelled rows.
+    """Counts words and n-grams per language on random labelled rows, at most about twice ``sample_rows``.
 
-    ``entries`` bounds the (word, language) and the (n-gram, language) counts that the model
-    keeps, the most frequent first. Rows without text or language are left out; with no rows
+    Every language has an equal share of ``sample_rows`` or all its rows, and frequent ones have
+    more. ``entries`` bounds the (word, language) and the (n-gram, language) counts that the
+    model keeps; every language has an equal share of them too, its most frequent first. Rows without text or language are left out; with no rows
     left, the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    total = rows.select("lang").count()
-    sampled = rows.sample(min(1.0, sample_rows / max(total, 1)), seed=7)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    parts = {lang: min(1.0, max(sample_rows / total, sample_rows / len(sizes) / n)) for lang, n in sizes.items()}
+    sampled = rows.sampleBy("lang", parts, seed=7) if parts else rows
     words = stored(
         sampled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
         .where("entry != ''").groupBy("lang", "entry").count(), "language-words")
@@ -73,7 +76,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
 
     def most_frequent(counts: DataFrame) -> list:
-        return counts.orderBy(F.desc("count"), "entry", "lang").limit(entries).collect()
+        # The sample is bounded, so one task can rank the entries of a language.
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "entry"))
+        return (counts.withColumn("rank", rank).where(F.col("rank") <= max(entries // max(len(languages), 1), 1))
+                .drop("rank").collect())
 
     return LanguageModel(languages, _log_frequencies(most_frequent(words), languages),
                          _log_frequencies(most_frequent(grams), languages))

@@ -48,6 +48,12 @@ def test_language_of_held_out_documents(spark, sf01, odd_docs):
     assert {r.lang_pred for r in predict_language(odd_docs, empty).collect()} == {"und"}
 
 
+def test_a_rare_language_has_its_own_share(spark):
+    rows = [(" ".join(f"{a}{b}{i % 9}the" for a in "abcdefgh" for b in "xyz"), "en") for i in range(2000)] + [("talo ja koira", "fi")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=20, entries=10)
+    assert model.languages == ["en", "fi"] and {"talo", "ja", "koira"} <= set(model.words)
+
+
 def _shingles(text, size):
     words = text.encode().lower().split() if text else []
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
