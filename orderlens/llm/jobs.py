@@ -14,6 +14,7 @@ from orderlens.llm.jaccard_join import similar_documents
 from orderlens.llm.language import fit_languages, predict_language
 from orderlens.llm.main_text import extract_main_text
 from orderlens.llm.near_vectors import link_vectors
+from orderlens.llm.phrases import mine_phrases
 from orderlens.llm.shard_tree import balanced_tree, grown, number_within, place
 from orderlens.llm.stored import stored
 from orderlens.llm.token_counts import count_tokens
@@ -100,3 +101,8 @@ def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of every document under links between nearly equal sets of word triples."""
     return similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases that stand out most in each language's documents."""
+    return mine_phrases(read_table(spark, base_dir, "documents"))
