@@ -4,14 +4,13 @@ Merging uses a segment tree over the adjacent pairs of a word: each leaf holds t
 the pair that starts there, and the root the lowest one, leftmost first. A merge changes
 three leaves, each updated in logarithmic time, until no pair is left that can be merged.
 A node has many children, so the tree of an ordinary word is a single level.
-Each Python worker encodes a distinct word once and reuses its ids.
+Each task encodes a distinct word once and reuses its ids, kept as packed numbers.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,9 @@ from orderlens.llm.lookup import Lookup
 
 _NO_RANK = 1 << 30
 _CHILDREN = 32
+# Words, and stretches between white space, whose ids a task remembers; bytes of ids put out at once.
+_WORDS = 300_000
+_PIECE_BYTES = 4_000_000
 
 
 def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
@@ -83,33 +85,68 @@ def decode(ids: list[int], strings: dict[int, str]) -> str:
     return " ".join(map(strings.__getitem__, ids))
 
 
+def encode(docs: DataFrame, vocabulary: BpeVocabulary, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` (array of int), the tokens of each whole text.
+
+    A null or empty text has no ids. Special strings inside a text are one token each. A
+    column already named ``ids`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _in_pieces(batches, _encoder(shared.value)):
+            yield _lists(ids)
+
+    return docs.withColumn("ids", encoded(F.col(text)))
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (array of int) of each whole text and ``decoded``, the text of those ids.
+    """``docs`` with ``ids`` as ``encode`` adds them and ``decoded``, the text of those ids.
 
-    A null or empty text has no ids and decodes to an empty string. Special strings inside
-    a text are one token each. Columns already named ``ids`` or ``decoded`` are replaced.
+    A text without ids decodes to an empty string. A column already named ``decoded`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = shared.value
-        words = vocab.kept.setdefault("ids", Lookup(
-            lambda word: tuple(merge_symbols(vocab.symbols(word), vocab.ranks, vocab.merged)), limit=1_000_000))
-        chunks = vocab.kept.setdefault("chunk ids", Lookup(
-            lambda chunk: tuple(chain.from_iterable(map(words.__getitem__, vocab.words(chunk))))))
-        chunks_of = re.compile(CHUNK).findall
-        for texts in batches:
-            ends, ids, decoded = [0], [], []
-            for t in texts:
-                own = list(chain.from_iterable(map(chunks.__getitem__, chunks_of(t.as_py() or ""))))
-                ids.append(np.array(own, np.int32))
-                ends.append(ends[-1] + len(own))
-                decoded.append(decode(own, vocab.strings))
-                chunks.trim()
-                words.trim()
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.array([], np.int32)])))
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        strings = shared.value.strings
+        for ids in _in_pieces(batches, _encoder(shared.value)):
+            decoded = pa.array([decode(np.frombuffer(own, np.int32).tolist(), strings) for own in ids], pa.string())
+            yield pa.StructArray.from_arrays([_lists(ids), decoded], ["ids", "decoded"])
 
     return (docs.withColumn("encoded_", encoded(F.col(text)))
             .withColumns({"ids": F.col("encoded_.ids"), "decoded": F.col("encoded_.decoded")}).drop("encoded_"))
+
+
+def _encoder(vocab: BpeVocabulary) -> Callable[[str], bytes]:
+    """Gives the ids of a text as packed 32-bit numbers. What it remembers of words goes with it when its task ends."""
+    words = Lookup(lambda word: np.array(merge_symbols(vocab.symbols(word), vocab.ranks, vocab.merged), np.int32).tobytes(), _WORDS)
+    chunks = Lookup(lambda chunk: b"".join(map(words.__getitem__, vocab.words(chunk))), _WORDS)
+    chunks_of = re.compile(CHUNK).findall
+
+    def encoded(text: str) -> bytes:
+        words.trim()
+        chunks.trim()
+        return b"".join(map(chunks.__getitem__, chunks_of(text)))
+
+    return encoded
+
+
+def _in_pieces(batches: Iterator[pa.Array], encoded: Callable[[str], bytes]) -> Iterator[list[bytes]]:
+    """The ids of all texts in order, a few megabytes at a time."""
+    for texts in batches:
+        piece, size = [], 0
+        for t in texts:
+            piece.append(encoded(t.as_py() or ""))
+            size += len(piece[-1])
+            if size > _PIECE_BYTES:
+                yield piece
+                piece, size = [], 0
+        if piece:
+            yield piece
+
+
+def _lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))

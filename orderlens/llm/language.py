@@ -8,7 +8,6 @@ frequent entries, so its size does not depend on the corpus. Every text is score
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ from orderlens.llm.stored import stored
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters only, as in training; numerals such as ½, ² and Ⅷ are none.
+_WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)

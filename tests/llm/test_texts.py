@@ -44,6 +44,8 @@ def test_language_of_held_out_documents(spark, sf01, odd_docs):
     odd = {r.doc_id: (r.lang_pred, r.score) for r in predict_language(odd_docs, model).collect()}
     assert odd[0] == odd[1] == odd[2] == ("und", 0.0) and odd[7][0] == "en"
     assert all(0 <= score <= 1 for _, score in odd.values())
+    numerals = spark.createDataFrame([("½ ²",), ("Ⅷ 12 _",), ("½ the cat",)], "text string")
+    assert [r.lang_pred for r in predict_language(numerals, model).collect()] == ["und", "und", "en"]
     empty = fit_languages(docs.limit(0))
     assert {r.lang_pred for r in predict_language(odd_docs, empty).collect()} == {"und"}
 
