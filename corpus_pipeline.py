@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe_codec import encode_and_decode
+from orderlens.llm.bpe_codec import encode
 from orderlens.llm.decontamination import find_leaks
 from orderlens.llm.jaccard_join import similar_documents
 from orderlens.llm.jobs import word_vocabulary
@@ -58,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents as token ids, with their number."""
-    return encode_and_decode(docs, word_vocabulary()).select(
+    return encode(docs, word_vocabulary()).select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
