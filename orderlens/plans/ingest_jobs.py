@@ -54,9 +54,7 @@ def merge_feed(spark: SparkSession, lines: DataFrame, additions_path: str, feed_
     # Stage first: the appended set is fixed before the table it was computed from changes.
     fresh.write.parquet(staged)
     rows = store.read_stored(spark, staged, fresh.schema)
-    # Every stored file holds all columns of the table; the feed has no values for some of them.
-    whole = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                          for f in lines.schema])
+    whole = store.with_all_columns(rows, lines.schema)
     store.append_new(spark, whole, additions_path, LINE_KEY, schema=lines.schema)
     return rows
 

@@ -66,6 +66,11 @@ def marks(spark: SparkSession, path: str, kind: str) -> list[str]:
     return _names(spark, path, f"_{kind}-")
 
 
+def with_all_columns(rows: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """``rows`` in the columns of a table, null where they have no value, so that every stored file holds all of them."""
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema], *kept)
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
