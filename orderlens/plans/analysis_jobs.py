@@ -10,7 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, forecast, indices, performance
+from orderlens.operators import (
+    associations, backtest, baskets, changes, cohorts, customer_forecast, customers, forecast, indices, performance,
+)
 from orderlens.session import new_work_dir
 from orderlens.sources import tables
 from orderlens.sources.files import write_csv_once
@@ -188,3 +190,40 @@ def forecast_scaling(spark: SparkSession, base_dir: str, as_of: dt.date = perfor
 
 def forecast_scaling_by_territory(spark: SparkSession, base_dir: str, as_of: dt.date = performance.AS_OF) -> DataFrame:
     return forecast.forecast_scaling(_lines(spark, base_dir), as_of, by=("territory",))
+
+
+# Questions across products, customers and years -------------------------------------
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of products ordered together, and how much more often than chance would have it."""
+    return baskets.products_bought_together(_lines(spark, base_dir))
+
+
+def sales_change_price_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each product's change in yearly sales came from quantity and how much from price."""
+    return changes.sales_change_price_volume(_lines(spark, base_dir))
+
+
+def column_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each two categorical columns of the order lines hang together."""
+    return associations.column_associations(_lines(spark, base_dir))
+
+
+def customer_value_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly place, product line and deal size go with a customer's value."""
+    return associations.customer_value_drivers(_lines(spark, base_dir))
+
+
+def customer_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many still order, and what they brought so far."""
+    return cohorts.customer_cohort_value(_lines(spark, base_dir))
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's predicted sales of the half-year after the as-of date, beside what it then bought."""
+    return customer_forecast.customer_value_forecast(_lines(spark, base_dir))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both full-year forecasts as they would have been at every month end of past years."""
+    return backtest.forecast_backtest(_lines(spark, base_dir))
