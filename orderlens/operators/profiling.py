@@ -40,45 +40,39 @@ def as_text(c: str, dtype: T.DataType) -> F.Column:
     return F.col(c).cast("string")
 
 
-def order_key(c: str, dtype: T.DataType) -> F.Column:
-    """A sort key (num, txt) that orders one column's values in their own type.
+def exact_text(c: str, dtype: T.DataType) -> F.Column:
+    """A text that differs whenever the value does: that of ``as_text``, with the fraction of a timestamp's second."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(c).cast("string")
 
-    Numbers and booleans order by value, text by code point, and timestamps and
-    dates by their zero-padded ISO text, which sorts in time order.
-    """
-    null_num, null_txt = F.lit(None).cast("double"), F.lit(None).cast("string")
-    if _is_numeric(dtype) or isinstance(dtype, T.BooleanType):
-        num, txt = F.col(c).cast("double"), null_txt
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        num, txt = null_num, F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    else:
-        num, txt = null_num, F.col(c).cast("string")
-    return F.struct(num.alias("num"), txt.alias("txt"))
-
-
-def long_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, value, sort_key) for every row and column: one generator, no extra scans."""
-    cols = list(cols or df.columns)
+
+def long_values(df: DataFrame, cols: Sequence[str] | None = None, text=as_text) -> DataFrame:
+    """(column_name, value) for every row and column: one generator, no extra scans."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), as_text(c, types[c]).alias("value"), order_key(c, types[c]).alias("key"))
-        for c in cols
-    ])
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c, types[c]).alias("value")) for c in cols or df.columns])
     return df.select(F.inline(entries))
 
 
 def column_quality_summary(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Per column: nulls, distinct non-null values, the modal value (ties: smallest) and its count."""
-    counts = long_values(df, cols).groupBy("column_name", "value", "key").agg(F.count(F.lit(1)).alias("n"))
+    """Per column: nulls, distinct non-null values, the modal value (ties: smallest) and its count.
+
+    Values of equal count are ordered in the column's own type: numbers by value, also where
+    doubles could not tell them apart, the rest by text, which for dates and times is by time.
+    """
+    counts = long_values(df, cols, exact_text).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    numbers = [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
+    number = F.when(F.col("column_name").isin(numbers), F.col("value"))
+    order = F.struct((-F.col("n")).alias("most"), number.try_cast("double").alias("number"), number.try_cast("decimal(38,18)").alias("exact"), F.col("value").alias("text"))
     present = F.col("value").isNotNull()
     agg = counts.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("num_nulls"),
         F.count(F.when(present, F.lit(1))).alias("num_unique_values"),
-        F.min_by(F.when(present, F.col("value")),
-                 F.when(present, F.struct((-F.col("n")).alias("neg"), F.col("key").alias("k")))).alias("modal_value"),
-        F.coalesce(F.max(F.when(present, F.col("n"))), F.lit(0)).cast("bigint").alias("modal_n"),
-    )
-    return agg.select("num_nulls", "num_unique_values", "modal_value", "modal_n", "column_name")
+        F.min(F.when(present, order)).alias("modal"))
+    shown = F.when(F.col("column_name").isin(times), F.substring("modal.text", 1, 19)).otherwise(F.col("modal.text"))
+    return agg.select("num_nulls", "num_unique_values", shown.alias("modal_value"),
+                      F.coalesce(-F.col("modal.most"), F.lit(0)).cast("bigint").alias("modal_n"), "column_name")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:

@@ -119,7 +119,8 @@ def run_report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def report_sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs every report as SQL text over the views; one row per report with its row count."""
+    """Runs every report as SQL text over the views; one row per report row, as JSON with the report's columns."""
     register_views(spark, base_dir)
-    parts = [f"select '{name}' as report, count(*) as n_rows from ({sql})" for name, sql in REPORTS.items()]
+    parts = [f"select '{name}' as report, to_json(struct(*), map('ignoreNullFields', 'false')) as row from ({sql})"
+             for name, sql in REPORTS.items()]
     return spark.sql("\nunion all\n".join(parts))

@@ -71,3 +71,10 @@ def test_distributions_cover_unskipped_columns(spark, odd):
 def test_name_key():
     # Invented names for the test: decomposed accent, odd spacing, upper case.
     assert name_key_of("  Café   Royal  ") == name_key_of("CAFÉ ROYAL") == "café royal"
+
+
+def test_modal_ties_are_ordered_in_the_columns_own_type(spark):
+    rows = [(2**53 + 1, "10", "2024-01-01 00:00:00.5"), (2**53, "9", "2024-01-01 00:00:00.25"), (2**53 + 2, "é", None)]
+    df = spark.createDataFrame(rows, "n long, t string, at string").withColumns({"d": F.col("t").try_cast("decimal(18,2)"), "at": F.to_timestamp("at")})
+    got = {r.column_name: (r.modal_value, r.modal_n, r.num_unique_values) for r in profiling.column_quality_summary(df).collect()}
+    assert got == {"n": (str(2**53), 1, 3), "t": ("10", 1, 3), "d": ("9.00", 1, 2), "at": ("2024-01-01 00:00:00", 1, 2)}
