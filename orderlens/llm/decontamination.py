@@ -2,6 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders, and what
 stood there is kept as the values of slots. Windows of template words meet in a hash join.
+A capital at the start of a sentence may or may not mean a name, so such windows are looked
+up both ways; those of questions also with their names as plain words, for copies in lower case.
 A window counts only if its slots agree with the rest of its passage: a value of the question
 must stand for one value of the document throughout. Similar phrases elsewhere have no say.
 """
@@ -72,24 +74,26 @@ class Words(Lookup):
             self.inside, self.first, self.ends = array("Q"), array("Q"), array("B")
 
 
-def template(text: str | None, words: Words) -> tuple[list[str], np.ndarray]:
-    """The words of a text and the hashes of their template: placeholders for numbers, units and names.
+def templates(text: str | None, words: Words) -> tuple[list[str], list[np.ndarray]]:
+    """The words of a text and the hashes of its templates, with placeholders for numbers, units and names.
 
-    A capitalised word is a name unless it starts a sentence. Punctuation is no word.
+    A capitalised word is a name unless it starts a sentence (first template), always (second), or
+    never (third). Punctuation is no word.
     """
     words.trim()
     found = (text or "").split()
     if not found:
-        return [], np.empty(0, np.uint64)
+        return [], [np.empty(0, np.uint64)] * 3
     rows = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
     starts = np.concatenate([[True], np.frombuffer(words.ends, np.uint8)[rows[:-1]] > 0])
-    hashes = np.where(starts, np.frombuffer(words.first, np.uint64)[rows], np.frombuffer(words.inside, np.uint64)[rows])
-    kept = np.flatnonzero(hashes)
-    return [found[i] for i in kept] if len(kept) < len(found) else found, hashes[kept]
+    first, inside = np.frombuffer(words.first, np.uint64)[rows], np.frombuffer(words.inside, np.uint64)[rows]
+    kept = np.flatnonzero(first)
+    return ([found[i] for i in kept] if len(kept) < len(found) else found,
+            [hashes[kept] for hashes in (np.where(starts, first, inside), inside, first)])
 
 
 def _windows(filter_bits: np.ndarray | None):
-    """The windows of each text; with a filter, only those that it lets through."""
+    """The windows of each text: of questions (without a filter) in all templates, else in two and only those that the filter lets through."""
     @F.arrow_udf(_WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Words()
@@ -97,15 +101,19 @@ def _windows(filter_bits: np.ndarray | None):
         for texts in batches:
             out = []
             for t in texts:
-                found, hashes = template(t.as_py(), words)
-                joined = window_hashes(hashes, WINDOW)
-                hits = np.arange(len(joined))
-                if filter_bits is not None and len(joined):
-                    bit = joined >> np.uint64(64 - FILTER_BITS)
-                    hits = np.flatnonzero(filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                out.append([{"place": i, "hash": int(joined[i].view(np.int64)), "slots": [
-                    _EDGES.sub("", found[j]).lower() for j in range(i, i + WINDOW) if hashes[j] in holders]}
-                    for i in hits.tolist()])
+                found, ways = templates(t.as_py(), words)
+                rows, plain = [], None
+                for hashes in ways if filter_bits is None else ways[:2]:
+                    joined = window_hashes(hashes, WINDOW)
+                    hits = np.arange(len(joined)) if plain is None else np.flatnonzero(joined != plain)
+                    plain = joined if plain is None else plain
+                    if filter_bits is not None and len(hits):
+                        bit = joined[hits] >> np.uint64(64 - FILTER_BITS)
+                        hits = hits[filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
+                    rows += [{"place": i, "hash": int(joined[i].view(np.int64)), "slots": [
+                        _EDGES.sub("", found[j]).lower() for j in range(i, i + WINDOW) if hashes[j] in holders]}
+                        for i in hits.tolist()]
+                out.append(rows)
             yield pa.array(out, _ARROW_WINDOWS)
     return windows
 
@@ -140,32 +148,36 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
     ``changed_slots`` counts the slot values there that differ from the question's. Questions under five words
     identify nothing and are never found, as are null texts. Equal questions are each reported.
     """
+    asked = questions.select(F.col(item_id).alias("item_id"), F.explode(_windows(None)(F.col(question))).alias("w")).select(
+        "item_id", "w.hash", F.col("w.place").alias("asked_at"), F.col("w.slots").alias("asked"))
+    # Equal windows of a question count once, as the first of them; each has up to three hashes.
     windows = stored(
-        questions.select(F.col(item_id).alias("item_id"), F.explode(_windows(None)(F.col(question))).alias("w"))
-        .select("item_id", "w.hash", F.col("w.place").alias("asked_at"), F.col("w.slots").alias("asked")).dropDuplicates(["item_id", "hash"]), "questions")
-    sizes = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("all_windows"))
+        asked.groupBy("item_id", "hash").agg(F.min_by(F.struct("asked_at", "asked"), "asked_at").alias("w")).select(
+            "item_id", "hash", "w.asked_at", "w.asked", F.col("w.asked_at").alias("window")), "questions")
+    sizes = windows.groupBy("item_id").agg(F.count_distinct("window").alias("all_windows"))
     hits = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.explode(_windows(_filter(windows))(F.col(text))).alias("w"))
-        .select("doc_id", "w.hash", "w.place", "w.slots").join(windows, "hash"), "template-hits")
+        .select("doc_id", "w.hash", "w.place", "w.slots").join(windows, "hash").drop("hash"), "template-hits")
     pair = ["doc_id", "item_id"]
-    enough = (hits.groupBy(*pair).agg(F.count_distinct("hash").alias("found")).join(sizes, "item_id")
+    enough = (hits.groupBy(*pair).agg(F.count_distinct("window").alias("found")).join(sizes, "item_id")
               .where(F.col("found") >= F.col("all_windows") * least_share).select(*pair, "all_windows"))
     hits = stored(hits.join(enough, pair), "template-matches").withColumn(
         "passage", F.explode(_passages(F.col("place") - F.col("asked_at"))))
     pair.append("passage")
-    held = hits.groupBy(*pair).agg(F.count_distinct("hash").alias("held"), F.first("all_windows").alias("all_windows"))
+    held = hits.groupBy(*pair).agg(F.count_distinct("window").alias("held"), F.first("all_windows").alias("all_windows"))
     hits = stored(hits.join(held.where(F.col("held") >= F.col("all_windows") * least_share).select(*pair), pair), "passages")
-    slots = hits.select(*pair, "hash", F.posexplode(F.arrays_zip("asked", "slots")).alias("slot", "s")).select(
-        *pair, "hash", "slot", F.col("s.asked").alias("asked"), F.col("s.slots").alias("stands"))
+    hits = hits.withColumn("n_slots", F.size("asked"))
+    slots = hits.select(*pair, "window", "n_slots", F.posexplode(F.arrays_zip("asked", "slots")).alias("slot", "s")).select(
+        *pair, "window", "n_slots", "slot", F.col("s.asked").alias("asked"), F.col("s.slots").alias("stands"))
     values = (slots.groupBy(*pair, "asked", "stands").count()
               .groupBy(*pair, "asked").agg(F.max_by("stands", F.struct("count", "stands")).alias("meant")))
     changed = values.groupBy(*pair).agg(F.count_if(F.col("asked") != F.col("meant")).alias("changed_slots"))
     # A window is consistent if one of its occurrences has the meant value in every slot.
-    fitting = (slots.join(values, [*pair, "asked"]).where("stands = meant").groupBy(*pair, "hash")
+    fitting = (slots.join(values, [*pair, "asked"]).where("stands = meant").groupBy(*pair, "window", "n_slots")
                .agg(F.count_distinct("slot").alias("fitting")))
-    consistent = (hits.select(*pair, "hash", "all_windows", F.size("asked").alias("n_slots")).distinct()
-                  .join(fitting, [*pair, "hash"], "left").where(F.coalesce("fitting", F.lit(0)) >= F.col("n_slots")))
-    return (consistent.groupBy(*pair, "all_windows").agg(F.count(F.lit(1)).alias("found"))
+    consistent = (hits.select(*pair, "window", "all_windows", "n_slots").distinct()
+                  .join(fitting, [*pair, "window", "n_slots"], "left").where(F.coalesce("fitting", F.lit(0)) >= F.col("n_slots")))
+    return (consistent.groupBy(*pair, "all_windows").agg(F.count_distinct("window").alias("found"))
             .withColumn("share", F.col("found") / F.col("all_windows")).where(F.col("share") >= least_share)
             .join(changed, pair, "left").withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0)))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed_slots")).alias("same"))).alias("best"))

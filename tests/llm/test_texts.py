@@ -101,6 +101,18 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs, questions.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_at_sentence_starts_and_in_lower_case(spark):
+    # Invented questions whose names start sentences or stand inside them.
+    apples = "{0} has 3 apples. {0} buys 5 more at the market. {0} then eats two of them on the way home. How many are left?"
+    trains = "On Monday Anna Berg meets Carl Holm in Lund and they drive 60 km to Malmo, so how long does the trip of Anna and Carl take?"
+    texts = [apples.format("Ann"), "Well. " + apples.format("Tom").lower(), trains.lower(), trains,
+             "Ann has a dog. Ann buys 5 bones at the market. She then goes on her way home. How many people are there?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame([(1, apples.format("Tom")), (2, trains)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (2, 2), (3, 2)}
+    assert {r.doc_id: r.changed_slots for r in got if r.doc_id != 1} == {0: 1, 2: 0, 3: 0}
+
+
 def test_similar_lines_elsewhere_do_not_hide_a_question(spark):
     # An invented question, copied word for word into a document with similar lines.
     ask = ("A train leaves Paris at 5 pm and drives 80 km each hour, so when does it reach the old town "
