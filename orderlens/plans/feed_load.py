@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import feed, rollup
-from orderlens.plans.rollup_jobs import ROLLUP_COLUMNS, ROLLUP_MONTH, ROLLUP_SCHEMA
+from orderlens.plans.rollup_jobs import ROLLUP_COLUMNS, ROLLUP_MONTH, ROLLUP_SCHEMA, rollup_in_one_pass
 from orderlens.session import new_work_dir
 from orderlens.sources import store, tables
 
@@ -115,7 +115,7 @@ def load_feed(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, cale
     if not steps(spark, path):
         first, last = rollup.order_day_bounds(lines)
         _finish(spark, path, Step(0, -1, NEVER, NEVER, first or NEVER, last or NEVER, _new_name()),
-                rollup.daily_rollup(lines, calendar), first)
+                rollup_in_one_pass(lines, calendar), first)
     last_batch = steps(spark, path)[-1].last_batch
     waiting = sorted(r[0] for r in deliveries.where(F.col("batch_id") > last_batch).select("batch_id").distinct().collect())
     for i in range(0, len(waiting), batches_a_step):
