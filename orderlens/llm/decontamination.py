@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders, and what
 stood there is kept as the values of slots. Windows of template words meet in a hash join.
-A capital at the start of a sentence may or may not mean a name, so such windows are looked
-up both ways; those of questions also with their names as plain words, for copies in lower case.
+Every capitalised word counts as a name, also at the start of a sentence; questions are looked
+up with plain words in their place as well, for copies in lower case.
 A window counts only if its slots agree with the rest of its passage: a value of the question
 must stand for one value of the document throughout. Similar phrases elsewhere have no say.
 """
@@ -41,19 +41,18 @@ _WINDOWS = "array<struct<place: int, hash: bigint, slots: array<string>>>"
 _ARROW_WINDOWS = pa.list_(pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))]))
 
 
-def _features(word: str) -> tuple[int, int, bool]:
-    """(template hash, hash if it starts a sentence, whether it ends one); 0 for mere punctuation."""
+def _features(word: str) -> tuple[int, int]:
+    """The word's hash in a template with names, and in one without; 0 for mere punctuation."""
     bare = _EDGES.sub("", word)
-    ends = word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))
     if not bare:
-        return 0, 0, ends
+        return 0, 0
     lower = bare.lower()
-    plain = word_hash(lower.encode("utf-8", "replace"))
     if _NUMBER.fullmatch(bare):
-        return NUMBER, NUMBER, ends
+        return NUMBER, NUMBER
     if lower in UNITS or lower.removesuffix("s") in UNITS:
-        return UNIT, UNIT, ends
-    return (NAME if bare[0].isupper() and not bare.isupper() else plain), plain, ends
+        return UNIT, UNIT
+    plain = word_hash(lower.encode("utf-8", "replace"))
+    return NAME if bare[0].isupper() and not bare.isupper() else plain, plain
 
 
 class Words(Lookup):
@@ -61,39 +60,33 @@ class Words(Lookup):
 
     def __init__(self):
         super().__init__(self._add)
-        self.inside, self.first, self.ends = array("Q"), array("Q"), array("B")
+        self.named, self.plain = array("Q"), array("Q")
 
     def _add(self, word: str) -> int:
-        for column, value in zip((self.inside, self.first, self.ends), _features(word)):
+        for column, value in zip((self.named, self.plain), _features(word)):
             column.append(value)
-        return len(self.ends) - 1
+        return len(self.plain) - 1
 
     def trim(self) -> None:
-        if len(self.ends) > self.limit:
+        if len(self.plain) > self.limit:
             self.clear()
-            self.inside, self.first, self.ends = array("Q"), array("Q"), array("B")
+            self.named, self.plain = array("Q"), array("Q")
 
 
-def templates(text: str | None, words: Words) -> tuple[list[str], list[np.ndarray]]:
-    """The words of a text and the hashes of its templates, with placeholders for numbers, units and names.
-
-    A capitalised word is a name unless it starts a sentence (first template), always (second), or
-    never (third). Punctuation is no word.
-    """
+def template(text: str | None, words: Words, names: bool = True) -> tuple[list[str], np.ndarray]:
+    """The words of a text and the hashes of their template: placeholders for numbers, units and, if asked for, names."""
     words.trim()
     found = (text or "").split()
     if not found:
-        return [], [np.empty(0, np.uint64)] * 3
+        return [], np.empty(0, np.uint64)
     rows = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-    starts = np.concatenate([[True], np.frombuffer(words.ends, np.uint8)[rows[:-1]] > 0])
-    first, inside = np.frombuffer(words.first, np.uint64)[rows], np.frombuffer(words.inside, np.uint64)[rows]
-    kept = np.flatnonzero(first)
-    return ([found[i] for i in kept] if len(kept) < len(found) else found,
-            [hashes[kept] for hashes in (np.where(starts, first, inside), inside, first)])
+    hashes = np.frombuffer(words.named if names else words.plain, np.uint64)[rows]
+    kept = np.flatnonzero(hashes)
+    return [found[i] for i in kept] if len(kept) < len(found) else found, hashes[kept]
 
 
 def _windows(filter_bits: np.ndarray | None):
-    """The windows of each text: of questions (without a filter) in all templates, else in two and only those that the filter lets through."""
+    """The windows of each text: of questions (without a filter) with and without names, else only those that the filter lets through."""
     @F.arrow_udf(_WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Words()
@@ -101,15 +94,14 @@ def _windows(filter_bits: np.ndarray | None):
         for texts in batches:
             out = []
             for t in texts:
-                found, ways = templates(t.as_py(), words)
-                rows, plain = [], None
-                for hashes in ways if filter_bits is None else ways[:2]:
+                rows = []
+                for names in (True, False) if filter_bits is None else (True,):
+                    found, hashes = template(t.as_py(), words, names)
                     joined = window_hashes(hashes, WINDOW)
-                    hits = np.arange(len(joined)) if plain is None else np.flatnonzero(joined != plain)
-                    plain = joined if plain is None else plain
-                    if filter_bits is not None and len(hits):
-                        bit = joined[hits] >> np.uint64(64 - FILTER_BITS)
-                        hits = hits[filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
+                    hits = np.arange(len(joined))
+                    if filter_bits is not None and len(joined):
+                        bit = joined >> np.uint64(64 - FILTER_BITS)
+                        hits = np.flatnonzero(filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
                     rows += [{"place": i, "hash": int(joined[i].view(np.int64)), "slots": [
                         _EDGES.sub("", found[j]).lower() for j in range(i, i + WINDOW) if hashes[j] in holders]}
                         for i in hits.tolist()]
@@ -150,7 +142,7 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
     """
     asked = questions.select(F.col(item_id).alias("item_id"), F.explode(_windows(None)(F.col(question))).alias("w")).select(
         "item_id", "w.hash", F.col("w.place").alias("asked_at"), F.col("w.slots").alias("asked"))
-    # Equal windows of a question count once, as the first of them; each has up to three hashes.
+    # Equal windows of a question count once, as the first of them; each has up to two hashes.
     windows = stored(
         asked.groupBy("item_id", "hash").agg(F.min_by(F.struct("asked_at", "asked"), "asked_at").alias("w")).select(
             "item_id", "hash", "w.asked_at", "w.asked", F.col("w.asked_at").alias("window")), "questions")
