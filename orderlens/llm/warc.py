@@ -7,6 +7,7 @@ and digests of the source, and ``conversion`` with the page as plain text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from hashlib import sha256
 from uuid import NAMESPACE_URL, uuid5
@@ -19,12 +20,60 @@ from orderlens.llm.html_blocks import blocks
 
 FIELDS = ["record_id", "record_type", "refers_to", "target_uri", "date", "source_digest", "block_digest", "header", "block"]
 _BREAK = b"\r\n\r\n"
+# The line before each chunk of a body: its length in hexadecimal, and what may follow that.
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+# How zlib is told the format of a content encoding; "deflate" is sent with and without a header.
+_WINDOW_BITS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 
 
 def _named_fields(lines: list[str]) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in (x.partition(":") for x in lines) if colon}
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of a body sent in chunks; ``body`` itself if it does not start with a chunk."""
+    parts, at = [], 0
+    while found := _CHUNK.match(body, at):
+        at = found.end() + int(found[1], 16)
+        parts.append(body[found.end():at])
+        if found.end() == at:
+            break
+    return b"".join(parts) if parts else body
+
+
+def _unpacked(body: bytes, fields: dict[str, str]) -> bytes:
+    """A body without its transfer and content encodings.
+
+    Archives may store decoded bodies under the old headers, so what is not encoded stays as it
+    is. Of a body cut short, the part that can be read is kept.
+    """
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for name in reversed(fields.get("content-encoding", "").lower().split(",")):
+        for bits in _WINDOW_BITS.get(name.strip(), ()):
+            try:
+                body = _inflated(body, bits)
+                break
+            except zlib.error:
+                continue
+    return body
+
+
+def _inflated(packed: bytes, bits: int) -> bytes:
+    """All members of a compressed body, one after the other."""
+    parts = []
+    while packed:
+        member = zlib.decompressobj(bits)
+        try:
+            parts.append(member.decompress(packed))
+        except zlib.error:
+            if not parts:
+                raise
+            break  # padding behind the last member
+        packed = member.unused_data
+    return b"".join(parts)
+
+
 def _plain_text(body: bytes, content_type: str) -> str:
     charset = re.search(r"charset=[\"']?([\w.:-]+)", content_type, re.I)
     try:
@@ -33,7 +82,7 @@ def _plain_text(body: bytes, content_type: str) -> str:
         page = body.decode("utf-8", "replace")
     if not re.search("html|xml", content_type or "html", re.I):
         return page
-    return "\n".join(text for path, text in blocks(page) if text is not None)
+    return "\n".join(text for *_, text in blocks(page) if text is not None)
 
 
 def derived_records(record: bytes) -> list[dict[str, str | None]]:
@@ -50,8 +99,10 @@ def derived_records(record: bytes) -> list[dict[str, str | None]]:
     notes = [f"source-status: {status}", f"source-payload-digest: {digest}",
              *(f"source-block-digest: {d}" for d in [source.get("warc-block-digest")] if d),
              *(f"source-header: {line}" for line in http_lines if line)]
+    fields = _named_fields(http_lines)
+    text = _plain_text(_unpacked(body, fields), fields.get("content-type", ""))
     kinds = [("metadata", "application/warc-fields", "\r\n".join(notes) + "\r\n"),
-             ("conversion", "text/plain; charset=utf-8", _plain_text(body, _named_fields(http_lines).get("content-type", "")))]
+             ("conversion", "text/plain; charset=utf-8", text)]
     return [_record(source, digest, *kind) for kind in kinds]
 
 

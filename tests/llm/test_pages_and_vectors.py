@@ -1,5 +1,7 @@
 """URL rules, archive records, main texts, shards and embeddings."""
 
+import gzip
+import zlib
 from collections import Counter
 from hashlib import sha256
 
@@ -8,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.jobs import URL_RULES
-from orderlens.llm.main_text import extract_main_text
+from orderlens.llm.main_text import extract_main_text, page_tokens, token_places
 from orderlens.llm.near_vectors import QUERY_ROWS, SHARD_ROWS, _query_blocks, _shards, link_vectors
 from orderlens.llm.shard_tree import balanced_tree, grown, number_within, place
 from orderlens.llm.url_rules import judge_urls
-from orderlens.llm.warc import derive_records, write_records
+from orderlens.llm.warc import derive_records, derived_records, write_records
 
 
 def test_longest_rule_decides(spark):
@@ -48,6 +50,23 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
     assert text == "".join(f"{r.header}\r\n\r\n{r.block}\r\n\r\n" for r in got.coalesce(1).collect())
 
 
+def _chunks(body, size=7):
+    parts = [body[i:i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(part), part) for part in [*parts, b""])
+
+
+@pytest.mark.parametrize("headers, pack", [
+    ("Content-Encoding: gzip", gzip.compress), ("Content-Encoding: x-gzip", lambda b: gzip.compress(b[:9]) + gzip.compress(b[9:])),
+    ("Content-Encoding: deflate", zlib.compress), ("Content-Encoding: deflate", lambda b: zlib.compress(b)[2:-4]),
+    ("Transfer-Encoding: chunked", _chunks), ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", lambda b: _chunks(gzip.compress(b))),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip, br", bytes),  # stored decoded under the old headers
+])
+def test_encoded_bodies_become_plain_text(headers, pack):
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + pack("<p>Café<p>au lait".encode())
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http)
+    assert [r["block"] for r in derived_records(record)][1] == "Café\nau lait"
+
+
 def test_main_text_without_the_template(spark):
     page = ("<html><body><nav><ul><li>Home</ul></nav><div class='ad'>Buy!</div><div class=main><h1>Title {0}</h1>"
             "<p>First &amp; <b>only</b>\n {0}.<br>More<p>Second text of page {0}.</p><p>Read our terms.</p></div><footer>(c)</footer>")
@@ -81,6 +100,37 @@ def test_template_survives_pages_that_lack_it(spark):
     assert _texts(spark, pages) == [*[f"Text {i}" for i in range(20)], "", "", "", "Text 23"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><body><p>One", "One"), ("<head><title>T</title><p>One", "One"), ("<head><title>T</title>One <b>two", "One two"),
+    ("<body><form id=f><nav>Menu</nav><article><h1>One</h1></article></form>", "One"), ("<p>One</p><form><p>Name</form>", "One"),
+    ("<header>Shop</header><article><header><h1>One</h1></header>Two<footer>By A</footer></article>", "One\n\nTwo"),
+    ("<article><p class=\"x>One</p><p>Two</p></article>", "One\n\nTwo"), ("<p>One</p><a href='x", "One"),
+    ("<div>" * 20_000 + "One", "One"), ("<p>One</p><div class=comments><article>Nice!</article></div>", "One"),
+])
+def test_odd_markup_keeps_the_article(page, text):
+    assert "\n\n".join(t for _, t in page_tokens(page) if t is not None) == text
+
+
+def test_menus_without_telling_names_are_template(spark):
+    page = ("<div class=a1><div>Home</div><div>Shop</div><div>Help</div></div>{1}<div class=b2><h1>Title {0}</h1>{2}<p>Share</p></div>"
+            "<div class=c3><div>Share</div><div>Terms</div></div>")
+    sale = "<div class=d4>Sale today</div>"
+    pages = [page.format(i, sale if i else "", f"<p>Text {i}</p>" * (i % 4)) for i in range(16)]
+    assert _texts(spark, pages) == ["\n\n".join([f"Title {i}", *[f"Text {i}"] * (i % 4)]) for i in range(16)]
+
+
+def test_tokens_without_a_fixed_place_are_no_template(spark):
+    """A saying that every page quotes somewhere else belongs to the articles."""
+    parts = [f"<h{n}>Part {n} of {{0}}</h{n}>" for n in range(1, 7)]
+    pages = ["<div>Shop</div>" + "".join([*parts[:i % 6], "<div class=q>Know thyself</div>", *parts[i % 6:]]).format(i) for i in range(12)]
+    assert all("Know thyself" in t and "Shop" not in t for t in _texts(spark, pages))
+
+
+def test_template_tokens_follow_their_own_or_an_outer_class():
+    classes = [[1, 2, 3], [10, 11], [20]]
+    assert token_places([1, 10, 20, 11, 2, 99, 20, 3], classes) == {(1, 0), (10, 1), (20, 10), (11, 10), (2, 1), (20, 2), (3, 2)}
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = balanced_tree(24)
     rows = spark.range(20_000).select("id", place("id", tree).alias("shard"), place("id", grown(tree)).alias("later"))
