@@ -1,37 +1,45 @@
-"""Products ordered together."""
+"""Products ordered together, and what to offer next because of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import ratio
+from orderlens.operators.quality import name_key
 
 # Baskets with more products are paired block by block.
 BLOCK_PRODUCTS = 64
 
 
-def products_bought_together(lines: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
-    """Every pair of products that share an order, with support, confidences and lift.
+def _pairs(items: DataFrame, basket: str, block: int) -> DataFrame:
+    """(product_a, product_b, baskets): in how many baskets two products, a before b, lie together.
 
-    A basket is the set of products of one order number; rows without a product don't count.
-    A basket of more than ``block`` products is dealt into blocks, and each pair of blocks is
-    paired by itself, so no task builds all pairs of one order. Pairs are counted where they
-    are built before they are shuffled.
+    ``items`` are the distinct products of each basket. A basket of more than ``block`` products
+    is dealt into blocks, and each pair of blocks is paired by itself, so no task builds all
+    pairs of one basket. Pairs are counted where they are built before they are shuffled.
     """
-    items = lines.where(F.col("product_code").isNotNull()).select("order_number", "product_code").distinct()
-    large = items.groupBy("order_number").count().where(F.col("count") > block)
+    large = items.groupBy(basket).count().where(F.col("count") > block)
     n_blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1)).cast("int")
-    dealt = items.join(large, "order_number", "left").select(
-        "order_number", "product_code", n_blocks.alias("blocks"), F.pmod(F.xxhash64("product_code"), n_blocks).alias("own"))
+    dealt = items.join(large, basket, "left").select(
+        basket, "product_code", n_blocks.alias("blocks"), F.pmod(F.xxhash64("product_code"), n_blocks).alias("own"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "order_number", "product_code", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    cells = met.groupBy("order_number", "i", "j").agg(
+        basket, "product_code", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    cells = met.groupBy(basket, "i", "j").agg(
         F.collect_list(F.when(F.col("own") == F.col("i"), F.col("product_code"))).alias("left"),
         F.collect_list(F.when(F.col("own") == F.col("j"), F.col("product_code"))).alias("right"))
     pairs = cells.withColumn("a", F.explode("left")).withColumn("b", F.explode("right")).where("i < j or a < b").select(
         F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+def products_bought_together(lines: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
+    """Every pair of products that share an order, with support, confidences and lift.
+
+    A basket is the set of products of one order number; rows without a product don't count.
+    """
+    items = lines.where(F.col("product_code").isNotNull()).select("order_number", "product_code").distinct()
+    together = _pairs(items, "order_number", block).withColumnRenamed("baskets", "n_orders")
 
     sold = items.groupBy("product_code").count()
     baskets = items.select("order_number").distinct().count()
@@ -42,3 +50,30 @@ def products_bought_together(lines: DataFrame, block: int = BLOCK_PRODUCTS) -> D
         "product_a", "product_b", "n_orders", ratio("n_orders", F.lit(baskets)).alias("support"),
         confidence.alias("confidence_ab"), ratio("n_orders", "n_b").alias("confidence_ba"),
         F.try_divide(confidence, ratio("n_b", F.lit(baskets))).alias("lift"))
+
+
+def next_product_offers(lines: DataFrame, offers: int = 5, block: int = BLOCK_PRODUCTS) -> DataFrame:
+    """(name_key, offer_rank, product_code, score, n_buyers): what to offer each customer next.
+
+    A product that the customer never bought scores, for everyone who bought it, the number of
+    products that the two have in common. That equals the sum, over the customer's own products,
+    of the customers who bought both, so customers are never compared with each other: the
+    pairs of products are counted once, and each customer adds up those of its products.
+    Names that differ only in case, spacing or Unicode form are one customer. Products that
+    nobody alike bought are not offered.
+    """
+    named = lines.where("customer_name is not null and product_code is not null").groupBy("customer_name").agg(
+        F.collect_set("product_code").alias("products"))
+    items = named.select(name_key("customer_name").alias("name_key"), F.explode("products").alias("product_code")).distinct().checkpoint()
+    pairs = _pairs(items, "name_key", block)
+    buyers = items.groupBy("product_code").agg(F.count(F.lit(1)).alias("n_buyers"))
+    # A product beside itself marks what the customer has already.
+    beside = pairs.select(F.col("product_a").alias("owned"), F.col("product_b").alias("product_code"), "baskets").unionByName(
+        pairs.select(F.col("product_b").alias("owned"), F.col("product_a").alias("product_code"), "baskets")).unionByName(
+        buyers.select(F.col("product_code").alias("owned"), "product_code", F.lit(0).alias("baskets"))).checkpoint()
+    scored = (items.withColumnRenamed("product_code", "owned").repartition("name_key").join(beside, "owned")
+              .groupBy("name_key", "product_code")
+              .agg(F.sum("baskets").alias("score"), F.max(F.col("owned") == F.col("product_code")).alias("has")).where("not has"))
+    best = Window.partitionBy("name_key").orderBy(F.desc("score"), "product_code")
+    return scored.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers).join(
+        buyers, "product_code").select("name_key", "offer_rank", "product_code", "score", "n_buyers")

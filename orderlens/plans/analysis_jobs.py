@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
-    associations, backtest, baskets, changes, cohorts, customer_forecast, customers, forecast, indices, performance,
+    addresses, associations, backtest, baskets, changes, cohorts, customer_forecast, customers, dashboard, forecast, indices, performance,
 )
 from orderlens.session import new_work_dir
-from orderlens.sources import tables
+from orderlens.sources import store, tables
 from orderlens.sources.files import write_csv_once
 
 
@@ -227,3 +227,27 @@ def customer_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both full-year forecasts as they would have been at every month end of past years."""
     return backtest.forecast_backtest(_lines(spark, base_dir))
+
+
+def next_product_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five products to offer each customer next, going by what similar customers bought."""
+    return baskets.next_product_offers(_lines(spark, base_dir))
+
+
+# Dashboards and the customer table ---------------------------------------------------
+
+def sales_dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals for any mix of year, month, territory, product line and status, so that a dashboard never recounts."""
+    return dashboard.sales_dashboard_cube(_lines(spark, base_dir))
+
+
+def business_performance_report(spark: SparkSession, base_dir: str, as_of: dt.date = performance.AS_OF) -> DataFrame:
+    """The whole sales report in one table, overall and by territory, country and product line."""
+    return dashboard.business_performance(_lines(spark, base_dir), as_of)
+
+
+def customer_address_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Stores the customer table at ``path``, by default in a fresh folder: each customer's addresses with their time."""
+    path = path or new_work_dir(spark, "customer_address_history")
+    store.create_table(addresses.customer_address_history(_lines(spark, base_dir)), path)
+    return store.read_stored(spark, path)
