@@ -5,8 +5,8 @@ joins its two nearest shards, and looks for links in every shard whose border is
 a linked vector may lie beyond it. Every shard builds a pruned neighbour graph. The lists that
 a vector got in its shards are united, and each shard then searches the united graph from its
 medoid, widening the range as long as it finds more. Links are confirmed in double
-precision, and a sample of vectors compared with all others audits the recall; where it is
-too low, the search is repeated with a wider reach across borders and longer lists, and at
+precision. A sample compared with all others audits the recall; it holds vectors that most likely
+have links, found without the graph, so rare links are audited too. Where the recall is too low, the search is repeated with a wider reach across borders and longer lists, and at
 last with a reach that loses no link and without the graph.
 """
 
@@ -29,6 +29,8 @@ LEAST_CENTRES, MOST_CENTRES = 16, 256
 SHARD_ROWS = 2048
 QUERY_ROWS = 4096
 AUDITED = 256
+# Vectors that fall on the same side of all random planes of one set most likely link.
+PLANE_SETS, PLANES = 8, 40
 # How far vectors look across borders, in standard deviations of a random link, and the beam of
 # the graph search. The last pair finds every link: no border is too far, and all are compared.
 SEARCHES = ((2.0, 48), (4.0, 192), (inf, None))
@@ -204,9 +206,37 @@ def _query_blocks(shards: DataFrame) -> DataFrame:
             .withColumn("asks", own == F.col("block")).drop("blocks"))
 
 
+def _sides():
+    """For each set of random planes, on which side of each a vector lies, as the bits of one number."""
+    @F.arrow_udf("array<bigint>")
+    def sides(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            out = np.zeros((len(vectors), PLANE_SETS), np.int64)
+            lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                planes = np.random.default_rng(0).normal(size=(length, PLANE_SETS * PLANES))
+                above = _unit(vectors.take(pa.array(rows)).to_numpy(zero_copy_only=False)) @ planes > 0
+                out[rows] = above.reshape(-1, PLANE_SETS, PLANES) @ (1 << np.arange(PLANES))
+            yield pa.array(list(out), pa.list_(pa.int64()))
+    return sides
+
+
+def _likely_linked(distinct: DataFrame) -> DataFrame:
+    """The keys of up to AUDITED vectors that share a side of all planes of a set with another."""
+    alike = distinct.select("key", "label", F.size("v").alias("length"), F.posexplode(_sides()("v"))).groupBy(
+        "label", "length", "pos", "col").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
+    return alike.select(F.explode(F.array("a", "b")).alias("key")).distinct().orderBy(F.xxhash64("key")).limit(AUDITED)
+
+
 def _true_links(distinct: DataFrame, least: float) -> DataFrame:
-    """(key, true_links) of AUDITED vectors, each compared with all vectors of its label."""
-    sample = distinct.orderBy(F.xxhash64("key")).limit(AUDITED).select("key", "label", "v").toPandas()
+    """(key, true_links) of audited vectors, each compared with all vectors of its label.
+
+    Up to AUDITED of them most likely have links, and as many are any vectors.
+    """
+    any_keys = distinct.select("key").orderBy(F.xxhash64("key")).limit(AUDITED)
+    audited = any_keys.union(_likely_linked(distinct)).distinct()
+    sample = distinct.join(F.broadcast(audited), "key").select("key", "label", "v").toPandas()
     queries = {k: (g.key.to_numpy(), _unit(g.v)) for k, g in sample.groupby([sample.label, sample.v.map(len)])}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.jobs import URL_RULES
 from orderlens.llm.main_text import extract_main_text, page_tokens, token_places
-from orderlens.llm.near_vectors import QUERY_ROWS, SHARD_ROWS, _query_blocks, _shards, link_vectors
+from orderlens.llm.near_vectors import QUERY_ROWS, SHARD_ROWS, _query_blocks, _shards, _true_links, link_vectors
 from orderlens.llm.shard_tree import balanced_tree, grown, number_within, place
 from orderlens.llm.url_rules import judge_urls
 from orderlens.llm.warc import derive_records, derived_records, write_records
@@ -158,7 +158,18 @@ def test_vector_links_equal_all_pairs(spark, copies):
     got = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert len(got) == len(rows) and all(got[i].n_links == 0 and got[i].kept for i in [*range(1000, 1005), 2000])
     assert [got[i].n_links for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
-    assert all(got[i].component_id <= np.flatnonzero(linked[i]).min() for i in range(len(vectors)))
+    lowest = np.arange(len(vectors))
+    for _ in vectors:  # the smallest number spreads along the links
+        lowest = np.where(linked, lowest, len(vectors)).min(1)
+    assert [got[i].component_id for i in range(len(vectors))] == lowest.tolist()
+
+
+def test_one_pair_of_links_among_thousands_is_audited(spark):
+    vectors = np.random.default_rng(4).normal(size=(4000, 32))
+    vectors[1234] = vectors[77] + 0.01
+    rows = [(i, 0, v, 1) for i, v in enumerate(vectors.tolist())] + [(5000, 0, [1.0, 2.0], 1)]
+    found = _true_links(spark.createDataFrame(rows, "key long, label int, v array<double>, copies long"), 0.98)
+    assert {r.key: r.true_links for r in found.where("true_links > 0").collect()} == {77: 1, 1234: 1}
 
 
 def test_links_are_found_across_the_shards_of_a_large_label(spark):
