@@ -8,12 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import MONEY, is_disrupted, money_sum, month_start
+from orderlens.functions.columns import MONEY, day_of, is_disrupted, money_sum, month_start
 from orderlens.operators import reports, rollup
-from orderlens.operators.feed import SALES_LINE_COLUMNS
 from orderlens.session import new_work_dir
 from orderlens.sources import store, tables
-from orderlens.streaming.feed_stream import FirstDeliveryState, run_feed_stream
+from orderlens.streaming.feed_stream import ORDER_RANGE, ORDERS_PER_RANGE, FirstDeliveryState, run_feed_stream
 
 
 BASE_SUMS = "base_sums"
@@ -23,20 +22,28 @@ def dated_winners(state: FirstDeliveryState) -> DataFrame:
     return state.winners().where(F.col("order_date").isNotNull())
 
 
-def monthly_performance(state: FirstDeliveryState) -> DataFrame:
-    return dated_winners(state).groupBy(month_start("order_date").alias("month_start")).agg(
+def _order_totals(lines: DataFrame, *keys: str | F.Column) -> DataFrame:
+    return lines.groupBy(ORDER_RANGE, *keys).agg(
         money_sum("sales").alias("total_sales"),
         F.count_distinct("order_number").alias("n_orders"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
 
+def _over_ranges(sums: DataFrame, key: str, *columns: str) -> DataFrame:
+    total = {"total_sales": money_sum("total_sales"), "n_orders": F.sum("n_orders"), "n_lines": F.sum("n_lines")}
+    return sums.groupBy(key).agg(*[total[c].alias(c) for c in columns])
+
+
+def monthly_performance(state: FirstDeliveryState) -> DataFrame:
+    sums = state.sums_by_range("month-sums", lambda lines: _order_totals(
+        lines.where(F.col("order_date").isNotNull()), month_start("order_date").alias("month_start")))
+    return _over_ranges(sums, "month_start", "total_sales", "n_orders", "n_lines")
+
+
 def disrupted_by_status(state: FirstDeliveryState) -> DataFrame:
-    return state.winners().where(is_disrupted("status")).groupBy("status").agg(
-        F.count_distinct("order_number").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_lines"),
-        money_sum("sales").alias("total_sales"),
-    )
+    sums = state.sums_by_range("disrupted-sums", lambda lines: _order_totals(lines.where(is_disrupted("status")), "status"))
+    return _over_ranges(sums, "status", "n_orders", "n_lines", "total_sales")
 
 
 FEED_LINE_ORDER = ["order_date", "order_number", "order_line_number"]
@@ -58,8 +65,9 @@ class StreamingRollup:
     """Keeps a dense daily product rollup of order lines plus streamed feed lines current.
 
     The order lines are reduced once to (product, day) sums, stored below the state
-    folder; each micro-batch only re-adds the feed's first deliveries, so the work
-    per batch grows with the feed and the day x product grid, not with history.
+    folder, and the feed's first deliveries to such sums by order range. Each micro-batch
+    counts only the ranges it touches again, so its work grows with these and the
+    day x product grid, not with history.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, state_root: str):
@@ -77,13 +85,13 @@ class StreamingRollup:
     def publish(self, state: FirstDeliveryState) -> DataFrame:
         """The rollup of the order lines and the feed's dated first deliveries so far.
 
-        The deliveries are read once per call: their (product, day) sums are checkpointed
-        with those of the order lines, and the day range and the product list come from
-        these few rows. Lines without a product widen the range and add the null product,
+        The (product, day) sums of both are checkpointed, and the day range and the product
+        list come from these few rows. Lines without a product widen the range and add the null product,
         whose series stays 0.
         """
-        feed_sums = rollup.daily_sums(dated_winners(state).select(*SALES_LINE_COLUMNS), count_null_key=True)
-        both = self.spark.read.parquet(self.base_sums_path).unionByName(feed_sums)
+        feed_sums = state.sums_by_range("day-sums", lambda lines: lines.where(F.col("order_date").isNotNull()).groupBy(
+            ORDER_RANGE, "product_code", day_of("order_date").alias("date_actual")).agg(F.sum("sales").cast(MONEY).alias("total_sales")))
+        both = self.spark.read.parquet(self.base_sums_path).unionByName(feed_sums.drop(ORDER_RANGE))
         # Summed again: a (product, day) may have both history and feed sales.
         sums = both.groupBy("product_code", "date_actual").agg(F.sum("total_sales").cast(MONEY).alias("total_sales")).checkpoint()
         lo, hi = sums.agg(F.min("date_actual"), F.max("date_actual")).first()
@@ -96,7 +104,7 @@ class StreamingRollup:
 
 def _stream(spark: SparkSession, base_dir: str, label: str, fn, feed_path: str | None = None,
             state_root: str | None = None, table: str | None = None,
-            max_files_per_trigger: int | None = None) -> DataFrame:
+            max_files_per_trigger: int | None = None, orders_per_range: int = ORDERS_PER_RANGE) -> DataFrame:
     """Runs ``fn`` over the feed files not seen yet and returns the result table.
 
     With a ``state_root``, a later run continues where this one ended, in this session or
@@ -105,7 +113,7 @@ def _stream(spark: SparkSession, base_dir: str, label: str, fn, feed_path: str |
     root = state_root or new_work_dir(spark, label)
     table = table or f"{label}_{root[-12:]}"
     run_feed_stream(spark, feed_path or tables.table_path(base_dir, tables.ORDER_LINE_FEED), root,
-                    {table: fn}, max_files_per_trigger)
+                    {table: fn}, max_files_per_trigger, orders_per_range)
     return spark.table(table)
 
 
@@ -128,8 +136,9 @@ def streaming_quantity_increases(spark: SparkSession, base_dir: str, **stream) -
 
 def streaming_daily_rollup(spark: SparkSession, base_dir: str, feed_path: str | None = None,
                            state_root: str | None = None, table: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, orders_per_range: int = ORDERS_PER_RANGE) -> DataFrame:
     """The rollup of the order lines, kept current as the feed streams in. Resumes like ``_stream``."""
     root = state_root or new_work_dir(spark, "streaming_daily_rollup")
     keeper = StreamingRollup(spark, base_dir, root)
-    return _stream(spark, base_dir, "streaming_daily_rollup", keeper.publish, feed_path, root, table, max_files_per_trigger)
+    return _stream(spark, base_dir, "streaming_daily_rollup", keeper.publish, feed_path, root, table,
+                   max_files_per_trigger, orders_per_range)

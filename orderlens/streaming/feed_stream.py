@@ -2,11 +2,15 @@
 
 Each micro-batch (``foreachBatch``) keeps, per order line, only deliveries that are
 earlier than the one already stored, and appends them to a candidate table under
-the state folder, one sub-folder per batch id. The first delivery of each line is
-the earliest candidate. The stream's checkpoint records which input files were
-processed; a batch replayed after a failure finds its rows already stored and adds
-nothing, and duplicate candidates would not change the earliest one, so a restart
-neither loses nor double counts a line.
+the state folder. The first delivery of each line is the earliest candidate. The
+table is partitioned by ranges of order numbers. New orders get higher numbers, so a
+micro-batch touches the latest ranges and those of redelivered lines, and reads no others.
+Reports that add up over orders keep their sums by range and recount only the touched ones.
+
+The stream's checkpoint records which input files were processed; a batch replayed
+after a failure finds its rows already stored and adds nothing, and duplicate
+candidates would not change the earliest one, so a restart neither loses nor double
+counts a line.
 
 After every batch the job republishes its result tables from the state, each as a
 new snapshot swapped in with one catalog operation (``store.replace_table``), so
@@ -17,6 +21,7 @@ order date when the result is recomputed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,10 @@ from pyspark.sql.types import StructType
 from orderlens.operators.feed import LINE_KEY, first_deliveries
 from orderlens.sources import store
 
+ORDER_RANGE = "order_range"
+ORDERS_PER_RANGE = 1_000_000
+RANGE_SIZE, BATCH = "orders-per-range", "batch"  # kinds of marks in the state folder
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,38 +59,76 @@ class FirstDeliveryState:
     """Candidate first deliveries stored below ``root``; ``winners()`` is the current answer.
 
     ``schema`` is that of the feed, so that a state without any delivery is an empty table.
+    A stored state keeps the ``orders_per_range`` it was begun with. Lines without an order
+    number belong to range 0.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, orders_per_range: int = ORDERS_PER_RANGE):
         self.spark = spark
         self.schema = schema
         self.root = root.rstrip("/")
         self.candidates = f"{self.root}/candidates"
-
-    def has_rows(self) -> bool:
-        return store.table_exists(self.spark, self.candidates)
-
-    def winners(self) -> DataFrame:
-        if not self.has_rows():
+        begun = store.marks(spark, self.root, RANGE_SIZE)
+        if not begun:
+            store.mark(spark, self.root, RANGE_SIZE, str(orders_per_range))
+        size = int(begun[0]) if begun else orders_per_range
+        self.order_range = F.coalesce(F.expr(f"order_number div {size}"), F.lit(0)).alias(ORDER_RANGE)
+        batches = store.marks(spark, self.root, BATCH)
+        self.last_batch = int(batches[-1]) if batches else -1
+        self.touched: list[int] = []  # by the last batch, if this run added it
+        self._own_sums: dict[str, str] = {}
+
+    def winners(self, ranges: list[int] | None = None) -> DataFrame:
+        """The first delivery of each order line, of all lines or of those in some ``ranges``."""
+        found = store.partition_values(self.spark, self.candidates, ORDER_RANGE)
+        if ranges is not None:
+            found = sorted(set(found) & set(map(str, ranges)))
+        if not found:
             return self.spark.createDataFrame([], self.schema)
-        return first_deliveries(self.spark.read.schema(self.schema).parquet(self.candidates).select(*self.schema.names))
+        folders = [self.candidates] if ranges is None else [f"{self.candidates}/{ORDER_RANGE}={r}" for r in found]
+        return first_deliveries(self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names))
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores the deliveries that are earlier than those known, reading only the ranges of the batch."""
+        self.touched = [r[ORDER_RANGE] for r in batch.select(self.order_range).distinct().collect()]
+        stored = self.winners(self.touched).select(
+            *[F.col(k).alias(f"_s_{k}") for k in LINE_KEY],
+            F.struct("arrived_at", "delivery_id").alias("_s_order"),
+        )
         firsts = first_deliveries(batch)
-        if self.has_rows():
-            stored = self.winners().select(
-                *[F.col(k).alias(f"_s_{k}") for k in LINE_KEY],
-                F.struct("arrived_at", "delivery_id").alias("_s_order"),
-            )
-            cond = None
-            for k in LINE_KEY:
-                e = F.col(k) == F.col(f"_s_{k}")
-                cond = e if cond is None else cond & e
-            joined = firsts.join(stored, cond, "left")
-            firsts = joined.where(
-                F.col("_s_order").isNull() | (F.struct("arrived_at", "delivery_id") < F.col("_s_order"))
-            ).select(*batch.columns)
-        firsts.write.mode("append").parquet(f"{self.candidates}/batch={batch_id}")
+        same = (F.col(LINE_KEY[0]) == F.col(f"_s_{LINE_KEY[0]}")) & (F.col(LINE_KEY[1]) == F.col(f"_s_{LINE_KEY[1]}"))
+        earlier = firsts.join(stored, same, "left").where(
+            F.col("_s_order").isNull() | (F.struct("arrived_at", "delivery_id") < F.col("_s_order")))
+        # Few files per range, and more than one task for a range that holds most rows.
+        earlier.select(*batch.columns, self.order_range).hint("rebalance", ORDER_RANGE).write.mode("append").partitionBy(
+            ORDER_RANGE).parquet(self.candidates)
+        self.last_batch = batch_id
+        store.mark(self.spark, self.root, BATCH, f"{batch_id:012d}")
+
+    def sums_by_range(self, name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarise`` of all first deliveries, which must group by ``ORDER_RANGE`` among other columns.
+
+        The result is stored under ``name``. If it was current before the last batch, only the
+        ranges that the batch touched are counted again. An order lies in one range, so even
+        distinct orders may be added up over the ranges.
+        """
+        stored = store.marks(self.spark, self.root, name)
+        latest = int(stored[-1].split("-")[0]) if stored else None
+        if latest == self.last_batch and not self.touched:
+            return self.spark.read.parquet(f"{self.root}/{name}-{stored[-1]}")
+        known = latest is not None and latest >= self.last_batch - 1 and bool(self.touched)
+        sums = summarise(self.winners(self.touched if known else None).select("*", self.order_range))
+        if known:
+            before = self.spark.read.parquet(f"{self.root}/{name}-{stored[-1]}")
+            sums = before.where(~F.col(ORDER_RANGE).isin(self.touched)).unionByName(sums)
+        version = f"{max(self.last_batch, 0):012d}-{time.time_ns()}"
+        path = f"{self.root}/{name}-{version}"
+        store.create_table(sums, path)
+        store.mark(self.spark, self.root, name, version)
+        if name in self._own_sums:
+            store.drop_snapshot(self.spark, self._own_sums[name])
+        self._own_sums[name] = path
+        return self.spark.read.parquet(path)
 
 
 Publisher = Callable[[FirstDeliveryState], DataFrame]
@@ -93,6 +140,7 @@ def run_feed_stream(
     state_root: str,
     publish: dict[str, Publisher],
     max_files_per_trigger: int | None = None,
+    orders_per_range: int = ORDERS_PER_RANGE,
 ) -> FirstDeliveryState:
     """Processes all feed files available now, updating state and result tables per batch.
 
@@ -103,7 +151,7 @@ def run_feed_stream(
     published from the stored state.
     """
     source = feed_source(spark, feed_path, max_files_per_trigger)
-    state = FirstDeliveryState(spark, state_root, source.schema)
+    state = FirstDeliveryState(spark, state_root, source.schema, orders_per_range)
 
     published: dict[str, list[str]] = {table: [] for table in publish}
 

@@ -5,6 +5,7 @@ import pytest
 
 from orderlens.operators import reference_sql
 from orderlens.streaming import feed_reports as fr
+from orderlens.streaming.feed_stream import FirstDeliveryState
 from tests.oracle import assert_matches
 
 STREAMS = [
@@ -62,7 +63,7 @@ def test_restart_without_the_result_table(spark, odd, split_feed, tmp_path, name
     folder, paths = split_feed
     staged = tmp_path / "arrivals"
     staged.mkdir()
-    run = {"feed_path": str(staged), "state_root": str(tmp_path / "state"), "max_files_per_trigger": 1}
+    run = {"feed_path": str(staged), "state_root": str(tmp_path / "state"), "max_files_per_trigger": 1, "orders_per_range": 10}
     os.link(paths[-1], staged / paths[-1].name)  # the latest deliveries first, so earlier ones replace them
     job(spark, odd, table=f"first_{name}", **run)
     for p in paths[:-1]:
@@ -83,3 +84,23 @@ def test_half_written_base_sums_are_not_read(spark, odd, tmp_path):
     (tmp_path / "state" / "base_sums-stopped").mkdir(parents=True)
     out = fr.streaming_daily_rollup(spark, odd, state_root=str(tmp_path / "state"), table="rollup_after_stop")
     assert_matches(out, reference_sql("streaming_daily_rollup"), odd)
+
+
+def test_batch_reads_only_the_order_ranges_it_touches(spark, odd, tmp_path):
+    feed = spark.read.parquet(os.path.join(odd, "order_line_feed.parquet"))
+    state = FirstDeliveryState(spark, str(tmp_path / "state"), feed.schema, orders_per_range=10)
+    summarised = []
+
+    def count_lines(lines):
+        summarised.append({r.order_range for r in lines.select("order_range").distinct().collect()})
+        return lines.groupBy("order_range").count()
+
+    state.add_batch(feed, 0)
+    state.sums_by_range("lines", count_lines)
+    number = feed.agg({"order_number": "max"}).first()[0]
+    state.add_batch(feed.where(feed.order_number == number), 1)
+    sums = state.sums_by_range("lines", count_lines)
+    assert len(summarised[0]) > 1 and summarised[1] == {number // 10}
+    assert sums.agg({"count": "sum"}).first()[0] == state.winners().count()
+    read = state.winners([number // 10]).inputFiles()
+    assert read and all(f"order_range={number // 10}/" in f for f in read)
