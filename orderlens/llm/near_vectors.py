@@ -28,6 +28,8 @@ from orderlens.llm.stored import stored
 LEAST_CENTRES, MOST_CENTRES = 16, 256
 SHARD_ROWS = 2048
 QUERY_ROWS = 4096
+KEPT = ["shard", "key", "v", "copies"]
+JOINED = pa.list_(pa.struct([("centre", pa.int64()), ("home", pa.bool_()), ("member", pa.bool_())]))
 AUDITED = 256
 # Vectors that fall on the same side of all random planes of one set most likely link.
 PLANE_SETS, PLANES = 8, 40
@@ -77,39 +79,37 @@ def _unit(vectors) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _joined_centres(centres, reach: float, least: float):
-    """The centres that each vector joins, and whether it is at home and a member there.
+def _joined_centres(reach: float, least: float):
+    """For rows of one shard and its centres: the centres that each row joins, and whether it is at home and a member there.
 
     A vector at home in a shard is at home with its nearest centre and a member of the two
     nearest; another member stays one with its nearest. Between centres equally near, the key
     decides, so that even vectors of one direction are dealt out. All vectors also look for
     links where the border to their nearest centre is within reach.
     """
-    kind = pa.list_(pa.struct([("centre", pa.int32()), ("home", pa.bool_()), ("member", pa.bool_())]))
-
-    @F.arrow_udf("array<struct<centre: int, home: boolean, member: boolean>>")
-    def joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for shards, homes, members, keys, vectors in batches:
-            out = [None] * len(shards)
-            shards, homes, members, keys = (x.to_numpy(zero_copy_only=False) for x in (shards, homes, members, keys))
-            for shard in np.unique(shards):
-                rows, units = np.flatnonzero(shards == shard), centres.value[shard]
-                near = _unit(vectors.take(pa.array(rows)).to_numpy(zero_copy_only=False)) @ units.T
-                # A link leads at most this far, and in a random direction seldom beyond ``reach`` deviations.
-                far = np.sqrt(1 - max(least, 0) ** 2) * min(1, reach / max(units.shape[1] - 1, 1) ** 0.5)
-                tied = near >= near.max(1, keepdims=True) - 1e-9
-                first = _pick(tied, keys[rows])
-                at = np.arange(len(rows))
-                apart = np.sqrt(np.maximum(2 - 2 * units @ units.T, 0))[first]
-                looks = near[at, first][:, None] - near <= far * apart + 1e-9
-                rest = near.copy()
-                rest[at, first] = -np.inf
-                second = _pick(rest >= rest.max(1, keepdims=True) - 1e-9, keys[rows])
-                for i, row in enumerate(rows):
-                    own = {first[i]} | ({second[i]} if homes[row] else set()) if members[row] else set()
-                    out[row] = [{"centre": c, "home": bool(homes[row] and c == first[i]), "member": c in own}
-                                for c in own.union(np.flatnonzero(looks[i]))]
-            yield pa.array(out, kind)
+    def joined(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({**{c: rows[c] for c in KEPT}, "to": pa.array([], JOINED)})
+        centres = centres.sort_by("slot")
+        units, at = _unit(centres["v"].to_numpy()), np.arange(len(rows))
+        near = _unit(rows["v"].to_numpy()) @ units.T
+        # A link leads at most this far, and in a random direction seldom beyond ``reach`` deviations.
+        far = np.sqrt(1 - max(least, 0) ** 2) * min(1, reach / max(units.shape[1] - 1, 1) ** 0.5)
+        keys, home, member = (rows[c].to_numpy() for c in ("key", "home", "member"))
+        first = _pick(near >= near.max(1, keepdims=True) - 1e-9, keys)
+        apart = np.sqrt(np.maximum(2 - 2 * units @ units.T, 0))[first]
+        joins = near[at, first][:, None] - near <= far * apart + 1e-9
+        rest = near.copy()
+        rest[at, first] = -np.inf
+        second = _pick(rest >= rest.max(1, keepdims=True) - 1e-9, keys)
+        own = np.zeros_like(joins)
+        own[at, first] = member
+        own[at[home], second[home]] = True
+        row, centre = np.nonzero(joins | own)
+        to = pa.StructArray.from_arrays([pa.array(centres["slot"].to_numpy()[centre]), pa.array(home[row] & (centre == first[row])),
+                                         pa.array(own[row, centre])], fields=list(JOINED.value_type))
+        ends = np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)
+        return pa.table({**{c: rows[c] for c in KEPT}, "to": pa.ListArray.from_arrays(ends, to)})
     return joined
 
 
@@ -130,19 +130,24 @@ def _shards(distinct: DataFrame, reach: float, least: float) -> DataFrame:
     ready, turn = None, 0
     while True:
         waiting = stored(waiting, "shard-split")
-        sizes = waiting.groupBy("shard").agg(F.count_if("member").alias("rows"))
+        sizes = waiting.groupBy("shard").agg(F.count_if("member").alias("rows"), F.ceil(F.count("key") / QUERY_ROWS).cast("int").alias("blocks"))
         large = stored(sizes.where(F.col("rows") > SHARD_ROWS), "large-shards")
         small = waiting.join(large, "shard", "left_anti")
         ready = small if ready is None else ready.unionByName(small)
         if large.isEmpty():
             return ready
+        # Rows and centres meet in blocks of a shard, so neither the driver nor a task holds more with more rows.
         waiting = waiting.join(large, "shard")
         mixed = F.xxhash64("key", F.lit(turn))
         slots = F.least(F.greatest(F.ceil(F.col("rows") * 4 / SHARD_ROWS), F.lit(LEAST_CENTRES)), F.lit(MOST_CENTRES))
-        picked = waiting.where("member").groupBy("shard", F.pmod(mixed, slots).alias("slot")).agg(F.min_by("v", mixed).alias("v"))
-        centres = {shard: _unit(own.v) for shard, own in picked.toPandas().groupby("shard")}
-        joined = _joined_centres(distinct.sparkSession.sparkContext.broadcast(centres), reach, least)
-        waiting = waiting.select("shard", "key", "v", "copies", F.explode(joined("shard", "home", "member", "key", "v")).alias("to")).select(
+        centres = waiting.where("member").groupBy("shard", "blocks", F.pmod(mixed, slots).alias("slot")).agg(
+            F.min_by("v", mixed).alias("v")).select(F.col("shard").alias("of_shard"), F.explode(F.sequence(
+                F.lit(0), F.col("blocks") - 1)).alias("of_block"), "slot", "v")
+        blocks = waiting.select(*KEPT, "home", "member", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"))
+        joined = blocks.groupBy("shard", "block").cogroup(centres.groupBy("of_shard", "of_block")).applyInArrow(
+            _joined_centres(reach, least), "shard bigint, key bigint, v array<double>, copies bigint, "
+                                           "to array<struct<centre: bigint, home: boolean, member: boolean>>")
+        waiting = joined.select("shard", "key", "v", "copies", F.explode("to").alias("to")).select(
             F.xxhash64("shard", "to.centre").alias("shard"), "to.home", "to.member", "key", "v", "copies")
         turn += 1
 
