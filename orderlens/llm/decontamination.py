@@ -139,6 +139,9 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
     the document's best passage holds with consistent slots, at least ``least_share``;
     ``changed_slots`` counts the slot values there that differ from the question's. Questions under five words
     identify nothing and are never found, as are null texts. Equal questions are each reported.
+
+    Tables of matches grow with the documents, and as files they can be a hundred times smaller than in
+    memory. They meet in merge joins, so that none is gathered on the driver for a broadcast.
     """
     asked = questions.select(F.col(item_id).alias("item_id"), F.explode(_windows(None)(F.col(question))).alias("w")).select(
         "item_id", "w.hash", F.col("w.place").alias("asked_at"), F.col("w.slots").alias("asked"))
@@ -153,11 +156,12 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
     pair = ["doc_id", "item_id"]
     enough = (hits.groupBy(*pair).agg(F.count_distinct("window").alias("found")).join(sizes, "item_id")
               .where(F.col("found") >= F.col("all_windows") * least_share).select(*pair, "all_windows"))
-    hits = stored(hits.join(enough, pair), "template-matches").withColumn(
+    hits = stored(hits.join(enough.hint("merge"), pair), "template-matches").withColumn(
         "passage", F.explode(_passages(F.col("place") - F.col("asked_at"))))
     pair.append("passage")
     held = hits.groupBy(*pair).agg(F.count_distinct("window").alias("held"), F.first("all_windows").alias("all_windows"))
-    hits = stored(hits.join(held.where(F.col("held") >= F.col("all_windows") * least_share).select(*pair), pair), "passages")
+    held = held.where(F.col("held") >= F.col("all_windows") * least_share).select(*pair)
+    hits = stored(hits.join(held.hint("merge"), pair), "passages")
     hits = hits.withColumn("n_slots", F.size("asked"))
     slots = hits.select(*pair, "window", "n_slots", F.posexplode(F.arrays_zip("asked", "slots")).alias("slot", "s")).select(
         *pair, "window", "n_slots", "slot", F.col("s.asked").alias("asked"), F.col("s.slots").alias("stands"))
@@ -165,12 +169,12 @@ def find_leaks(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", te
               .groupBy(*pair, "asked").agg(F.max_by("stands", F.struct("count", "stands")).alias("meant")))
     changed = values.groupBy(*pair).agg(F.count_if(F.col("asked") != F.col("meant")).alias("changed_slots"))
     # A window is consistent if one of its occurrences has the meant value in every slot.
-    fitting = (slots.join(values, [*pair, "asked"]).where("stands = meant").groupBy(*pair, "window", "n_slots")
+    fitting = (slots.join(values.hint("merge"), [*pair, "asked"]).where("stands = meant").groupBy(*pair, "window", "n_slots")
                .agg(F.count_distinct("slot").alias("fitting")))
     consistent = (hits.select(*pair, "window", "all_windows", "n_slots").distinct()
-                  .join(fitting, [*pair, "window", "n_slots"], "left").where(F.coalesce("fitting", F.lit(0)) >= F.col("n_slots")))
+                  .join(fitting.hint("merge"), [*pair, "window", "n_slots"], "left").where(F.coalesce("fitting", F.lit(0)) >= F.col("n_slots")))
     return (consistent.groupBy(*pair, "all_windows").agg(F.count_distinct("window").alias("found"))
             .withColumn("share", F.col("found") / F.col("all_windows")).where(F.col("share") >= least_share)
-            .join(changed, pair, "left").withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0)))
+            .join(changed.hint("merge"), pair, "left").withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0)))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("changed_slots")).alias("same"))).alias("best"))
             .select("doc_id", "item_id", "best.share", (-F.col("best.same")).alias("changed_slots")))

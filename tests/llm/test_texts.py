@@ -123,6 +123,17 @@ def test_similar_lines_elsewhere_do_not_hide_a_question(spark):
     assert {r.doc_id: (r.share, r.changed_slots) for r in got} == {1: (1.0, 0), 2: (1.0, 0)}
 
 
+def test_matches_of_documents_are_not_gathered_for_a_broadcast(spark, capsys):
+    # An invented question in many documents: its matches are small as files and large in memory.
+    ask = "A baker sells 12 loaves to Tom each day, so how many loaves does Tom buy from the baker in 3 weeks?"
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(ask).alias("text"))
+    found = find_leaks(docs, spark.createDataFrame([(1, ask)], "item_id long, text string"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.where("share = 1 and changed_slots = 0").count() == 200
+
+
 def test_documents_stay_if_no_language_can_be_learned(spark):
     # Invented texts; the last one is in a script that no labelled text has.
     texts = [("the dog and the cat", "en"), ("der Hund und die Katze", "de"), ("123 !?", None), (None, None), ("日本語", None)]
