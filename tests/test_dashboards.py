@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -62,3 +63,10 @@ def test_a_return_to_an_old_address_is_a_new_stay(spark, odd):
         "name_key", "stay_no", "customer_name", "city", "state", "valid_from", "valid_to", "n_orders").collect()]
     assert got == [("ann", 1, "Ann", "A", None, days[0], days[1], 1), ("ann", 2, "Ann", "B", "x", days[1], days[2], 1),
                    ("ann", 3, "Ann", "A", "z", days[2], None, 3)]
+
+
+def test_dashboard_levels_are_told_apart_within_an_order_or_customer(spark, odd, capsys):
+    """No table holds every order or customer once per level."""
+    sales_dashboard_cube(order_lines(spark, odd)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"keys=\[order_number#", plan) and not re.search(r"keys=\[(order_number|customer_name)#\w+, dims", plan)
