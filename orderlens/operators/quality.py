@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.columns import row_digest
+
 LINE_KEY = ["order_number", "order_line_number"]
 
 
@@ -27,11 +29,11 @@ def order_line_conflicts(lines: DataFrame) -> DataFrame:
 
     One grouped aggregate with a single distinct count: Spark first aggregates by
     (line, version) map-side, so repeated copies of a row collapse inside each task
-    even when one group of copies holds a large share of the rows; the whole rows
-    are shuffled once, by (line, version), and only narrow per-line partial counts
-    are shuffled again, by line.
+    even when one group of copies holds a large share of the rows. A version is known
+    by its digest, so whole rows are never shuffled: digests are, by (line, version),
+    and then narrow per-line partial counts, by line.
     """
-    version = F.struct(*[F.col(c) for c in lines.columns if c not in LINE_KEY])
+    version = row_digest(*[c for c in lines.columns if c not in LINE_KEY])
     per_line = lines.groupBy(*LINE_KEY).agg(
         F.count_distinct(version).alias("n_versions"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import profiling, reference_sql
+from orderlens.operators import profiling, quality, reference_sql
 from orderlens.operators.quality import name_key_of
 from orderlens.plans import profile_jobs as pj
 from orderlens.sources import tables
@@ -78,3 +78,19 @@ def test_modal_ties_are_ordered_in_the_columns_own_type(spark):
     df = spark.createDataFrame(rows, "n long, t string, at string").withColumns({"d": F.col("t").try_cast("decimal(18,2)"), "at": F.to_timestamp("at")})
     got = {r.column_name: (r.modal_value, r.modal_n, r.num_unique_values) for r in profiling.column_quality_summary(df).collect()}
     assert got == {"n": (str(2**53), 1, 3), "t": ("10", 1, 3), "d": ("9.00", 1, 2), "at": ("2024-01-01 00:00:00", 1, 2)}
+
+
+@pytest.mark.parametrize("report", [pj.order_line_conflicts])
+def test_copies_and_versions_are_found_without_moving_whole_rows(spark, odd, capsys, report):
+    report(spark, odd).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert moved and not any("postal_code" in line and "sha2" not in line for line in moved)
+
+
+def test_rows_that_differ_only_in_where_a_value_stands_are_no_copies(spark, odd):
+    schema = tables.order_lines(spark, odd).schema
+    texts = [("1:a", None), (None, "1:a"), ("", None), (None, ""), ("a", "1:"), ("a1:", ""), ("a", "1:")]
+    rows = [{"order_number": 1, "order_line_number": 1, "quantity_ordered": 2, "address_line2": a, "city": b} for a, b in texts]
+    lines = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    assert [r.n_copies for r in quality.duplicate_line_report(lines).collect()] == [2]
+    assert [(r.n_versions, r.n_rows) for r in quality.order_line_conflicts(lines).collect()] == [(6, 7)]
