@@ -13,15 +13,18 @@ from pyspark.sql import types as T
 from orderlens.functions.columns import row_digest
 
 LINE_KEY = ["order_number", "order_line_number"]
+COPY_COLUMNS = [*LINE_KEY, "product_code", "quantity_ordered", "sales", "order_date", "customer_name"]
 
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
-    """One row per group of identical rows (all columns, null equal to null) stored more than once."""
-    groups = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
-    return groups.select(
-        "order_number", "order_line_number", "product_code", "quantity_ordered", "sales", "order_date",
-        "customer_name", "n_copies",
-    )
+    """One row per group of identical rows (all columns, null equal to null) stored more than once.
+
+    Rows are grouped by the reported columns and a digest of the others, which takes far less
+    memory than whole rows.
+    """
+    others = [c for c in lines.columns if c not in COPY_COLUMNS]
+    groups = lines.groupBy(*COPY_COLUMNS, row_digest(*others).alias("others")).agg(F.count(F.lit(1)).alias("n_copies"))
+    return groups.where(F.col("n_copies") > 1).select(*COPY_COLUMNS, "n_copies")
 
 
 def order_line_conflicts(lines: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_modal_ties_are_ordered_in_the_columns_own_type(spark):
     assert got == {"n": (str(2**53), 1, 3), "t": ("10", 1, 3), "d": ("9.00", 1, 2), "at": ("2024-01-01 00:00:00", 1, 2)}
 
 
-@pytest.mark.parametrize("report", [pj.order_line_conflicts])
+@pytest.mark.parametrize("report", [pj.duplicate_line_report, pj.order_line_conflicts])
 def test_copies_and_versions_are_found_without_moving_whole_rows(spark, odd, capsys, report):
     report(spark, odd).explain()
     moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
