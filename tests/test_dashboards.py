@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from orderlens.operators import reference_sql
+from orderlens.operators import baskets, reference_sql
 from orderlens.operators.addresses import customer_address_history
 from orderlens.operators.baskets import next_product_offers
 from orderlens.operators.dashboard import business_performance, sales_dashboard_cube
@@ -70,3 +70,14 @@ def test_dashboard_levels_are_told_apart_within_an_order_or_customer(spark, odd,
     sales_dashboard_cube(order_lines(spark, odd)).explain()
     plan = capsys.readouterr().out
     assert re.search(r"keys=\[order_number#", plan) and not re.search(r"keys=\[(order_number|customer_name)#\w+, dims", plan)
+
+
+def test_offers_add_up_in_groups_of_customers_and_blocks_of_products(spark, odd, capsys, monkeypatch):
+    """Customers never meet the pairs of their products row by row, and many small groups give the same offers."""
+    lines = order_lines(spark, odd)
+    offers = next_product_offers(lines)
+    offers.explain()
+    assert not re.search(r"Join \[owned#", capsys.readouterr().out)
+    monkeypatch.setattr(baskets, "GROUP_CUSTOMERS", 3)
+    monkeypatch.setattr(baskets, "GROUP_PAIRS", 500)
+    assert_matches(next_product_offers(lines), reference_sql("next_product_offers"), odd)
