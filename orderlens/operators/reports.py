quantity_increases: shuffle the order lines once, by customer and product

Symptom: quantity_increases shuffled 737 MB for 0.09 GB of order lines and took 1098 CPU seconds a GB.
Evidence: Every customer's lines of a product were split by day, which left about one line per part, so nearly all lines were shuffled four times to find the line before.
Fix: Lines are shuffled once, by customer and product. Only groups with a large share of all lines are still split by day; a count over 10,000 buckets finds them.
Effect: at 1 GB of input CPU 1227 -> 539 s, shuffle 8.24 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.35 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 638 -> 573 MB; at 6 GB of input CPU 6057 -> 2253 s, shuffle 49.61 -> 11.62 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 8.09 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 638 -> 539 MB; with hot keys, at 1 GB of input CPU 1145 -> 584 s, shuffle 7.36 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.41 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 638 -> 608 MB.

@@ -17,6 +17,10 @@ from orderlens.functions.columns import asc_last, money_sum, nulls_last_key
 FIRST_LINE_ORDER = ["order_date", "order_number", "order_line_number", "product_code", "quantity_ordered", "sales"]
 # Order of a customer's lines of one product.
 PURCHASE_ORDER = ["order_date", "order_number", "order_line_number", "quantity_ordered", "sales"]
+# Series are counted in so many buckets; one is busy with more rows than both limits, the second a share of all rows.
+SERIES_BUCKETS = 10_000
+BUSY_ROWS = 100_000
+BUSY_SHARE = 0.001
 
 
 def first_product_per_month(lines: DataFrame) -> DataFrame:
@@ -96,13 +100,32 @@ def previous_in_series(
 ) -> DataFrame:
     """Adds the value of the row just before each row within its group (null for the first).
 
-    Rows are ordered by ``order_cols`` ascending, nulls last. ``chunk`` must be
-    monotonic in that order (for example the day of the first order column), with
-    nulls only where the first order column is null. Each group is split into
-    chunks, so no window partition is larger than one group's chunk even when a
-    single group holds a large share of all rows.
+    Rows are ordered by ``order_cols`` ascending, nulls last. They are shuffled once, by
+    group. Only groups that hold a large share of all rows are split further, by ``chunk``,
+    so that none of them is a task of its own. ``chunk`` must be monotonic in the order of
+    the rows (for example the day of the first order column), with nulls only where the
+    first order column is null.
+    """
+    bucket = F.pmod(F.xxhash64(*group_cols), F.lit(SERIES_BUCKETS))
+    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()
+    limit = max(BUSY_ROWS, BUSY_SHARE * sum(r.n for r in counts))
+    busy = [r.bucket for r in counts if r.n > limit]
+
+    def within_group(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*group_cols).orderBy(*asc_last(*order_cols))))
+
+    if not busy:
+        return within_group(df)
+    return within_group(df.where(~bucket.isin(busy))).unionByName(
+        _previous_across_chunks(df.where(bucket.isin(busy)), group_cols, order_cols, value_col, chunk, out_col))
+
+
+def _previous_across_chunks(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str, chunk: F.Column, out_col: str
+) -> DataFrame:
+    """previous_in_series for large groups: no window partition is larger than one group's chunk.
 
-    The rows are shuffled once, by (group, chunk), for the window. The last value of
+    The rows are shuffled by (group, chunk) for the window. The last value of
     every chunk comes from a map-side partial aggregate, so only one row per chunk
     and task is shuffled for it; those summary rows are ordered per group to find
     each chunk's predecessor, which the first row of the next chunk then takes.

@@ -54,6 +54,29 @@ def test_quantity_increases(mini):
     assert sorted(r.order_number for r in reports.quantity_increases(mini).collect()) == [3, 8]
 
 
+def test_quantity_increases_shuffle_the_lines_once(mini, capsys):
+    reports.quantity_increases(mini).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("busy_rows", [0, reports.BUSY_ROWS])
+def test_quantity_increases_of_large_and_small_groups(mini, monkeypatch, busy_rows):
+    """Missing names, products, dates and quantities and repeated lines count alike in groups split by day and whole ones."""
+    monkeypatch.setattr(reports, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr(reports, "BUSY_SHARE", 0)
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, day, None, "P1", 1), (2, day, None, "P1", 2), (2, day, None, "P1", 2), (3, None, None, "P1", 3),
+            (4, day, "A", None, 5), (5, day + dt.timedelta(1), "A", None, 6), (6, day, "A", "P1", 9),
+            (7, day, "B", "P1", 1), (8, day + dt.timedelta(2), "B", "P1", None), (9, day + dt.timedelta(3), "B", "P1", 4)]
+    lines = mini.sparkSession.createDataFrame(
+        [(n, 1, d, c, p, q, None) for n, d, c, p, q in rows],
+        "order_number bigint, order_line_number int, order_date timestamp_ntz, customer_name string, "
+        "product_code string, quantity_ordered int, sales decimal(18,2)")
+    got = sorted((r.order_number, r.qty, r.prev_qty) for r in reports.quantity_increases(lines).collect())
+    assert got == [(2, 2, 1), (3, 3, 2), (5, 6, 5)]
+
+
 def test_rollup_values(mini, calendar):
     r = rollup.daily_rollup(mini, calendar)
     assert r.count() == 343 * 3
