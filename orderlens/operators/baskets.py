next_product_offers: keep each customer's products in one row

Symptom: next_product_offers shuffled 133 MB for 0.09 GB of order lines (136 MB read) and took 507 CPU seconds a GB.
Evidence: Customers were gathered by spelling, then taken apart into one row per product, and these rows were shuffled again to make them distinct, to pair them and to score them.
Fix: Name keys are worked out while reading, once for each different name of a batch, so one shuffle gathers a customer's products in one row. Products are paired where that row lies; only customers with more than 64 products are dealt out in parts. products_bought_together pairs its orders the same way.
Effect: at 1 GB of input CPU 836 -> 627 s, shuffle 1.77 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 271 -> 112 MB; at 6 GB of input CPU 3664 -> 2334 s, shuffle 12.25 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 436 -> 428 MB; with hot keys, at 1 GB of input CPU 938 -> 605 s, shuffle 1.59 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 245 -> 112 MB.

@@ -19,24 +19,24 @@ GROUP_PAIRS = 1 << 24
 _SCORES = "name_key string, product_code string, score bigint"
 
 
-def _pairs(items: DataFrame, basket: str, block: int) -> DataFrame:
+def _baskets(items: DataFrame, basket: str) -> DataFrame:
+    """(basket, products): the distinct products of each basket, in order."""
+    return items.groupBy(basket).agg(F.array_sort(F.collect_set("product_code")).alias("products"))
+
+
+def _pairs(baskets: DataFrame, basket: str, block: int) -> DataFrame:
     """(product_a, product_b, baskets): in how many baskets two products, a before b, lie together.
 
-    ``items`` are the distinct products of each basket. A basket of more than ``block`` products
-    is dealt into blocks, and each pair of blocks is paired by itself, so no task builds all
-    pairs of one basket. Pairs are counted where they are built before they are shuffled.
+    Baskets are paired where they lie. Only one of more than ``block`` products is dealt out:
+    each block of its products is paired with itself and all products after it, so no task
+    builds all pairs of one basket. Pairs are counted where they are built before they are shuffled.
     """
-    large = items.groupBy(basket).count().where(F.col("count") > block)
-    n_blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1)).cast("int")
-    dealt = items.join(large, basket, "left").select(
-        basket, "product_code", n_blocks.alias("blocks"), F.pmod(F.xxhash64("product_code"), n_blocks).alias("own"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        basket, "product_code", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    cells = met.groupBy(basket, "i", "j").agg(
-        F.collect_list(F.when(F.col("own") == F.col("i"), F.col("product_code"))).alias("left"),
-        F.collect_list(F.when(F.col("own") == F.col("j"), F.col("product_code"))).alias("right"))
-    pairs = cells.withColumn("a", F.explode("left")).withColumn("b", F.explode("right")).where("i < j or a < b").select(
-        F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+    size = F.size("products")
+    small = baskets.where(size <= block).select("products")
+    large = baskets.where(size > block).withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(block)))).select(
+        basket, "start", F.slice("products", F.col("start"), size).alias("products")).repartition(basket, "start").select("products")
+    first = small.unionByName(large).select("products", F.posexplode(F.slice("products", 1, block)).alias("place", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("products", F.col("place") + 2, size)).alias("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 
@@ -45,8 +45,9 @@ def products_bought_together(lines: DataFrame, block: int = BLOCK_PRODUCTS) -> D
 
     A basket is the set of products of one order number; rows without a product don't count.
     """
-    items = lines.where(F.col("product_code").isNotNull()).select("order_number", "product_code").distinct()
-    together = _pairs(items, "order_number", block).withColumnRenamed("baskets", "n_orders")
+    sales = lines.where(F.col("product_code").isNotNull()).select("order_number", "product_code")
+    items = sales.distinct()
+    together = _pairs(_baskets(sales, "order_number"), "order_number", block).withColumnRenamed("baskets", "n_orders")
 
     sold = items.groupBy("product_code").count()
     baskets = items.select("order_number").distinct().count()
@@ -61,7 +62,7 @@ def products_bought_together(lines: DataFrame, block: int = BLOCK_PRODUCTS) -> D
 
 def _best_offers(offers: int):
     """Scores a group of customers: the rows of the pair matrix that belong to a customer's products are added up."""
-    def best(items: pa.Table, beside: pa.Table) -> pa.Table:
+    def best(customers: pa.Table, beside: pa.Table) -> pa.Table:
         # Products offered here count as owned ones too: some go only with products of other blocks.
         owned = pa.chunked_array([*beside["owned"].chunks, *beside["product_code"].chunks], pa.string()).unique()
         codes = beside["product_code"].unique()
@@ -69,11 +70,13 @@ def _best_offers(offers: int):
         counts = np.zeros((len(owned), len(codes)), np.int64)
         counts[pc.index_in(beside["owned"], owned).to_numpy(), pc.index_in(beside["product_code"], codes).to_numpy()] = beside["baskets"].to_numpy()
 
-        items = items.filter(pc.is_in(items["product_code"], owned)).sort_by("name_key")
+        customers = customers.combine_chunks()
+        items = pa.table({"customer": pc.list_parent_indices(customers["products"]), "product_code": pc.list_flatten(customers["products"])})
+        items = items.filter(pc.is_in(items["product_code"], owned))
         rows = pc.index_in(items["product_code"], owned).to_numpy()
         has = pc.fill_null(pc.index_in(items["product_code"], codes), -1).to_numpy()
-        names = items["name_key"].unique()
-        customer = pc.index_in(items["name_key"], names).to_numpy()
+        known, customer = np.unique(items["customer"].to_numpy(), return_inverse=True)
+        names = customers["name_key"].take(pa.array(known))
         starts = np.searchsorted(customer, np.arange(len(names) + 1))
         step = max(1, (GROUP_PAIRS >> 4) // max(1, len(codes)))  # rows of the matrix added up at once
         found, first = [], 0
@@ -103,24 +106,24 @@ def next_product_offers(lines: DataFrame, offers: int = 5, block: int = BLOCK_PR
     Names that differ only in case, spacing or Unicode form are one customer. Products that
     nobody alike bought are not offered.
     """
-    named = lines.where("customer_name is not null and product_code is not null").groupBy("customer_name").agg(
-        F.collect_set("product_code").alias("products"))
-    items = named.select(name_key("customer_name").alias("name_key"), F.explode("products").alias("product_code")).distinct().checkpoint()
-    pairs = _pairs(items, "name_key", block)
-    buyers = items.groupBy("product_code").agg(F.count(F.lit(1)).alias("n_buyers"))
+    named = lines.where("customer_name is not null and product_code is not null").select(
+        name_key("customer_name").alias("name_key"), "product_code")
+    customers = _baskets(named, "name_key").checkpoint()
+    pairs = _pairs(customers, "name_key", block)
+    buyers = customers.select(F.explode("products").alias("product_code")).groupBy("product_code").agg(F.count(F.lit(1)).alias("n_buyers"))
     beside = pairs.select(F.col("product_a").alias("owned"), F.col("product_b").alias("product_code"), "baskets").unionByName(
         pairs.select(F.col("product_b").alias("owned"), F.col("product_a").alias("product_code"), "baskets")).checkpoint()
     # Each group of customers meets each block of offered products once, with all pairs of that block.
     products = buyers.count()
-    groups = items.select("name_key").distinct().count() // GROUP_CUSTOMERS + 1
+    groups = customers.count() // GROUP_CUSTOMERS + 1
     blocks = products * products // GROUP_PAIRS + 1
 
     def all_of(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    customers = items.withColumn("group", F.pmod(F.xxhash64("name_key"), F.lit(groups)).cast("int")).withColumn("block", all_of(blocks))
+    asking = customers.withColumn("group", F.pmod(F.xxhash64("name_key"), F.lit(groups)).cast("int")).withColumn("block", all_of(blocks))
     offered = beside.withColumn("block", F.pmod(F.xxhash64("product_code"), F.lit(blocks)).cast("int")).withColumn("group", all_of(groups))
-    scored = customers.groupBy("group", "block").cogroup(offered.groupBy("group", "block")).applyInArrow(_best_offers(offers), _SCORES)
+    scored = asking.groupBy("group", "block").cogroup(offered.groupBy("group", "block")).applyInArrow(_best_offers(offers), _SCORES)
     best = Window.partitionBy("name_key").orderBy(F.desc("score"), "product_code")
     return scored.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers).join(
         buyers, "product_code").select("name_key", "offer_rank", "product_code", "score", "n_buyers")

@@ -3,6 +3,7 @@ and customer names that differ only in case, spacing or Unicode form."""
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -55,8 +56,8 @@ def name_key_of(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
-    """Vectorised name_key_of over an Arrow batch of names."""
-    return names.map(name_key_of, na_action="ignore")
+    """name_key_of over an Arrow batch of names, worked out once for each different name."""
+    return names.map(functools.cache(name_key_of), na_action="ignore")
 
 
 def customer_name_variants(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -10,6 +12,7 @@ from orderlens.operators import baskets, reference_sql
 from orderlens.operators.addresses import customer_address_history
 from orderlens.operators.baskets import next_product_offers
 from orderlens.operators.dashboard import business_performance, sales_dashboard_cube
+from orderlens.operators.quality import name_key
 from orderlens.plans import analysis_jobs as jobs
 from orderlens.sources.tables import order_lines
 from tests.oracle import assert_matches
@@ -81,3 +84,22 @@ def test_offers_add_up_in_groups_of_customers_and_blocks_of_products(spark, odd,
     monkeypatch.setattr(baskets, "GROUP_CUSTOMERS", 3)
     monkeypatch.setattr(baskets, "GROUP_PAIRS", 500)
     assert_matches(next_product_offers(lines), reference_sql("next_product_offers"), odd)
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_product_pairs_are_built_where_a_basket_lies(spark, capsys, block):
+    """Only baskets of more than a block are dealt out; repeated rows and a missing basket name change nothing."""
+    baskets_of = {"a": "PQRSTUV", "b": "QQP", "c": "T", None: "VPT"}
+    items = spark.createDataFrame([(b, p) for b, products in baskets_of.items() for p in products], "basket string, product_code string")
+    pairs = baskets._pairs(baskets._baskets(items, "basket").checkpoint(), "basket", block)
+    pairs.explain()
+    dealt = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#", capsys.readouterr().out)
+    assert sorted(dealt) == [("basket", "start"), ("product_a", "product_b")]
+    expected = Counter(pair for products in baskets_of.values() for pair in combinations(sorted(set(products)), 2))
+    assert {(r.product_a, r.product_b): r.baskets for r in pairs.collect()} == expected
+
+
+def test_name_keys_of_repeated_and_missing_names(spark):
+    names = spark.createDataFrame([(n,) for n in ["Ann", " ANN", "Ann", None, ""]], "name string")
+    assert [r[0] for r in names.coalesce(1).select(name_key("name")).collect()] == ["ann", "ann", "ann", None, ""]
+    assert names.where("name is null").select(name_key("name")).collect() == [(None,)]
