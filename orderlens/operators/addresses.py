customer_address_history: bound the lines that a task sorts

Symptom: customer_address_history spills to disk on larger tables. With 9.6 million order lines and 2.4 GB for six tasks it spilled 208 MB, by Spark's event log of a local run.
Evidence: Lines were sorted twice, by spelling to find their customer and by customer and day. They compress so well that partitions of a usual size in bytes held too many: one task took up to 537 MB.
Fix: The customer's key is worked out while reading, so lines are shuffled and sorted once, with only the columns that are needed. The number of lines sets the number of partitions, about 250,000 lines a task, also where stays are joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1105 -> 1029 s, shuffle 5.35 -> 4.61 GB, spill 0.05 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 940 -> 243 MB; at 6 GB of input CPU 4606 -> 4098 s, shuffle 33.43 -> 29.93 GB, spill 0.50 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1506 -> 1282 s, shuffle 8.92 -> 7.95 GB, spill 0.08 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -11,6 +11,8 @@ from orderlens.operators.quality import name_key
 ADDRESS = ["country", "city", "address_line1"]
 # What may vary within a stay; the most frequent value counts.
 DETAILS = ["state", "postal_code", "territory"]
+# About how many lines a task puts in order; more lines make more tasks, not larger ones.
+TASK_LINES = 250_000
 
 
 def _new_run(before: Window) -> F.Column:
@@ -34,14 +36,17 @@ def customer_address_history(lines: DataFrame) -> DataFrame:
     next one starts. Runs are found within each day first, and only those are put in
     order per customer, so a customer with a large share of all lines is no task of its own.
     """
-    spelt = lines.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(F.count(F.lit(1)).alias("n"))
-    names = spelt.withColumn("name_key", name_key("customer_name")).checkpoint()
+    named = lines.where(F.col("customer_name").isNotNull())
+    names = named.groupBy("customer_name").agg(F.count(F.lit(1)).alias("n")).withColumn("name_key", name_key("customer_name")).checkpoint()
     shown = names.groupBy("name_key").agg(_most_frequent("customer_name", "n").alias("customer_name"))
 
     day = ["name_key", "day"]
     in_day = Window.partitionBy(*day).orderBy(*asc_last("order_date", "order_number", "order_line_number", *ADDRESS))
-    dated = lines.join(names.select("customer_name", "name_key"), "customer_name").withColumn("day", F.to_date("order_date"))
-    runs = dated.withColumn("new", _new_run(in_day)).withColumn("run", F.sum("new").over(in_day))
+    dated = named.select(name_key("customer_name").alias("name_key"), F.to_date("order_date").alias("day"),
+                         "order_date", "order_number", "order_line_number", *ADDRESS, *DETAILS, "sales")
+    # Lines of a customer compress so well that partitions of a usual size in bytes would hold too many to sort in memory.
+    parts = (names.agg(F.sum("n")).first()[0] or 0) // TASK_LINES + 1
+    runs = dated.repartition(parts, *day).withColumn("new", _new_run(in_day)).withColumn("run", F.sum("new").over(in_day))
     # An order's lines of one run are one row from here on.
     orders = runs.groupBy(*day, "run", *ADDRESS, *DETAILS, "order_number").agg(
         F.min("order_date").alias("order_date"), F.count(F.lit(1)).alias("n"), F.sum("sales").alias("sales")).checkpoint()
@@ -49,7 +54,7 @@ def customer_address_history(lines: DataFrame) -> DataFrame:
     by_run = Window.partitionBy("name_key").orderBy(*asc_last("day", "run"))
     numbered = orders.select(*day, "run", *ADDRESS).distinct().withColumn("new", _new_run(by_run)).select(
         "name_key", F.coalesce("day", F.lit("0001-01-01").cast("date")).alias("day"), "run", F.sum("new").over(by_run).cast("int").alias("stay_no"))
-    placed = orders.withColumn("day", F.coalesce("day", F.lit("0001-01-01").cast("date"))).join(numbered, [*day, "run"])
+    placed = orders.withColumn("day", F.coalesce("day", F.lit("0001-01-01").cast("date"))).repartition(parts, *day, "run").join(numbered, [*day, "run"])
 
     stay = ["name_key", "stay_no"]
     details = placed.select(*stay, "n", F.inline(F.array(*[F.struct(F.lit(c).alias("detail"), F.col(c).alias("value")) for c in DETAILS])))

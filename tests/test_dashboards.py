@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from orderlens.operators import baskets, reference_sql
+from orderlens.operators import addresses, baskets, reference_sql
 from orderlens.operators.addresses import customer_address_history
 from orderlens.operators.baskets import next_product_offers
 from orderlens.operators.dashboard import business_performance, sales_dashboard_cube
@@ -68,6 +68,18 @@ def test_a_return_to_an_old_address_is_a_new_stay(spark, odd):
                    ("ann", 3, "Ann", "A", "z", days[2], None, 3)]
 
 
+def test_address_history_puts_more_lines_into_more_tasks(spark, odd, capsys, monkeypatch):
+    """Tasks hold a bounded number of lines, whatever the size of the table, and many of them give the same stays."""
+    lines = order_lines(spark, odd)
+    named = lines.where("customer_name is not null").count()
+    monkeypatch.setattr(addresses, "TASK_LINES", named // 20)
+    history = customer_address_history(lines)
+    history.explain()
+    parts = {int(n) for n in re.findall(r"hashpartitioning\(name_key#\w+, day#\w+, run#\w+, (\d+)\)", capsys.readouterr().out)}
+    assert parts == {named // (named // 20) + 1}
+    assert_matches(history, reference_sql("customer_address_history"), odd)
+
+
 def test_dashboard_levels_are_told_apart_within_an_order_or_customer(spark, odd, capsys):
     """No table holds every order or customer once per level."""
     sales_dashboard_cube(order_lines(spark, odd)).explain()
